@@ -176,6 +176,21 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("deals", "product_in_price_id", "products_in_price_lists", "id"),
 )
 
+# Book tables ordered so that every table comes after the tables its foreign keys name.
+PARENTS_FIRST: tuple[str, ...] = (
+    "customers",
+    "customers_groups",
+    "products",
+    "payment_documents",
+    "persons",
+    "companies",
+    "customers_in_customers_group",
+    "price_lists",
+    "products_in_price_lists",
+    "invoices",
+    "deals",
+)
+
 # Stored codes.
 PERSON = "person"
 COMPANY = "company"
