@@ -98,15 +98,37 @@ def percent_rounded(part: Column, whole: Column) -> Column:
     return ratio.cast(PERCENT)
 
 
+def mean_half_up(total: Column, count: Column, scale: int = 4) -> Column:
+    """total / count rounded half up (away from zero) to `scale` places, exactly.
+
+    Spark's decimal division rounds the quotient to a few places first, and rounding that again
+    can move a value across the half; here the quotient is an integer division of the total in
+    units of 10^-scale, corrected by its remainder. `total` must have at most `scale` decimals.
+    """
+    whole = T.DecimalType(38, 0)
+    units = (total * F.lit(10**scale)).cast(whole)
+    weight = count.cast(whole)
+    q0 = F.floor(units / weight).cast(whole)
+    r0 = units - q0 * weight
+    q = q0 - F.when(r0 < 0, 1).otherwise(0) + F.when(r0 >= weight, 1).otherwise(0)
+    r = units - q * weight
+    up = F.when(units >= 0, F.lit(2) * r >= weight).otherwise(F.lit(2) * r > weight)
+    rounded = q + F.when(up, 1).otherwise(0)
+    result = (rounded.cast(whole) * F.lit(10 ** -scale).cast(T.DecimalType(scale + 1, scale))).cast(
+        T.DecimalType(14, scale)
+    )
+    return F.when(weight != 0, result)
+
+
 def money_mean(column: Column | str) -> Column:
     """Mean of a money column, rounded half up to four places."""
     column = F.col(column) if isinstance(column, str) else column
-    return F.avg(column).cast(MONEY_MEAN)
+    return mean_half_up(F.sum(column), F.count(column))
 
 
 def weighted_money_mean(value_times_weight: Column, weight: Column) -> Column:
     """sum(w * p) / sum(w), rounded half up to four places."""
-    return F.try_divide(F.sum(value_times_weight), F.sum(weight).cast(COUNT_AS_DECIMAL)).cast(MONEY_MEAN)
+    return mean_half_up(F.sum(value_times_weight), F.sum(weight))
 
 
 def in_year_of(column: Column | str, as_of: dt.datetime) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradebook.functions.expressions import license_number, matches, one_of
+from tradebook.functions.expressions import matches, one_of
 from tradebook.sources.book import Book, table_path, write_tables
 from tradebook.sources.schema import (
     BOOK_TABLES,
@@ -30,6 +30,7 @@ from tradebook.sources.schema import (
     PASSPORT_ID_FORMAT,
     PASSPORT_SERIES_FORMAT,
     PHONE_FORMAT,
+    POSITIVE_LICENSE_FORMAT,
     SCHEMAS,
     UNIQUE_KEYS,
     key_columns,
@@ -113,11 +114,8 @@ def check_rules() -> dict[str, list[tuple[str, Column]]]:
         ],
         "companies": [
             ("check:company_phone", _check(matches("phone_number", PHONE_FORMAT))),
-            # An unreadable licence cannot be compared with zero, which the source treats as an error.
-            (
-                "check:license",
-                F.col("license_id").isNotNull() & ~F.coalesce(license_number("license_id") > 0, F.lit(False)),
-            ),
+            # An unreadable licence cannot be compared with zero, which the schema treats as an error.
+            ("check:license", _check(matches(F.trim(F.col("license_id")), POSITIVE_LICENSE_FORMAT))),
         ],
         "products": [
             (

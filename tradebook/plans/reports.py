@@ -25,6 +25,7 @@ from tradebook.functions.expressions import (
     date_literal,
     in_trailing_months,
     in_year_of,
+    money_mean,
     month_from,
     month_until,
     percent_rounded,
@@ -112,7 +113,7 @@ def customer_risk(book: Book) -> DataFrame:
     n = F.col("n").cast(LONG)
     has_lines = n > 0
     w = F.when(cancelled, n).otherwise(1) * F.when(unpaid, n).otherwise(1)
-    count_weight = F.when(has_lines, n * w)
+    count_weight = F.when(has_lines, n * w).otherwise(0)
     value_weight = F.when(has_lines, F.col("v") * w)
     per_customer = inv.groupBy("customer_id").agg(
         F.sum(F.when(has_lines, n * w).otherwise(1)).alias("invoices"),
@@ -336,7 +337,7 @@ def product_sales_half_year(book: Book, as_of: dt.datetime) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.count_distinct("price_list_id").alias("price_lists"),
-            F.avg("product_price").cast("decimal(14,4)").alias("avg_price"),
+            money_mean("product_price").alias("avg_price"),
         )
     )
     invoices = book["invoices"].where(in_trailing_months("issue_date", as_of, 6)).select(

@@ -209,6 +209,8 @@ PASSPORT_ID_FORMAT = r"[0-9]{6}"
 PHONE_FORMAT = r"\+7\([0-9]{3}\)[0-9]{3}-[0-9]{2}-[0-9]{2}"
 # A licence is read as a number when, trimmed, it is an optional sign and digits.
 LICENSE_NUMBER_FORMAT = r"[+-]?[0-9]+"
+# ... and it is above zero when it has no minus sign and some digit other than 0.
+POSITIVE_LICENSE_FORMAT = r"\+?0*[1-9][0-9]*"
 
 
 def required_columns(table: str) -> list[str]:
