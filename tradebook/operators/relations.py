@@ -56,8 +56,11 @@ def invoices_with_totals(book: Book, invoices: DataFrame | None = None) -> DataF
 
 
 def line_products(book: Book) -> DataFrame:
-    """Lines whose entry and the entry's product both exist, with the product id."""
-    products = book["products"].select(F.col("id").alias("product_id"))
+    """Lines whose entry and the entry's product both exist, with the product id.
+
+    Products are matched by distinct id, so a repeated product row never repeats a line.
+    """
+    products = book["products"].select(F.col("id").alias("product_id")).distinct()
     lines = book["deals"].select(
         F.col("id").alias("deal_id"), "invoice_id", F.col("product_in_price_id").alias("entry_id"), "quantity"
     )
