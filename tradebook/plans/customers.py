@@ -193,7 +193,14 @@ def register_companies(
     fresh = fresh.withColumn("edited", F.lit(None).cast("timestamp_ntz"))
     all_companies = updated.select(*company_columns).unionByName(fresh.select(*company_columns))
     customers = book["customers"].unionByName(fresh.select("id", F.lit(COMPANY).alias("customers_type")))
-    outcome_cols = [*company_columns, "is_new", "request_seq"]
+    outcome_cols = [
+        "id",
+        "company_name",
+        "license_id",
+        *[c for c in company_columns if c not in ("id", "company_name", "license_id")],
+        "is_new",
+        "request_seq",
+    ]
     outcome = (
         updated.where(hit)
         .withColumn("is_new", F.lit(False))

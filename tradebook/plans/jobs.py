@@ -256,7 +256,7 @@ def update_from_join(spark: SparkSession, root: str) -> DataFrame:
     updated = changes.update_from(
         invoices,
         book["payment_documents"],
-        "id",
+        "document_id",
         "id",
         {"payment_date": "payment_date"},
         condition=F.col("invoice_status") == ACTIVE,
