@@ -9,8 +9,11 @@ per-(product, partition) totals gives every partition its offset: an exact paral
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradebook.session import work_dir
 
@@ -53,12 +56,61 @@ def running_sum(
     )
 
 
-def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
+# A product with at most this many demands is walked in one task: its group is known to be small.
+GROUP_WALK_LIMIT = 100_000
+
+
+def greedy_take(
+    demands: DataFrame, stock: DataFrame, order: list[str], group_limit: int = GROUP_WALK_LIMIT
+) -> DataFrame:
     """Walk each product's demands in `order` from its stock: a demand not above what remains is
     taken and lowers it; a larger one is short, takes nothing, and later demands may still fit.
 
     `demands` has product_id, the `order` columns and demand; `stock` has product_id and stock.
-    Returns the demands with `taken` (boolean).
+    Returns product_id, the order columns, demand and `taken`.
+
+    Products with at most `group_limit` demands (counted first, so the bound is checked) are
+    walked in a grouped pandas pass, one small group per product. Hotter products, which may hold
+    a large share of all demands, are walked by `greedy_take_in_rounds`, which never gathers a
+    product in one task. A NULL demand or stock cannot be compared and leaves `taken` NULL.
+    """
+    typed = demands.select("product_id", *order, F.col("demand").cast("bigint").alias("demand"))
+    counts = typed.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    small_products = counts.where(F.col("_n") <= group_limit).select("product_id")
+    small = typed.join(small_products, "product_id", "left_semi")
+    large = typed.join(small_products, "product_id", "left_anti")
+    return _walk_groups(small, stock, order).unionByName(greedy_take_in_rounds(large, stock, order))
+
+
+def _walk_groups(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
+    stocked = demands.join(stock.select("product_id", F.col("stock").cast("bigint").alias("_stock")), "product_id")
+    fields = [f for f in stocked.schema.fields if f.name != "_stock"]
+    schema = T.StructType([*fields, T.StructField("taken", T.BooleanType(), True)])
+    names = [f.name for f in fields]
+
+    def walk(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(order, kind="stable")
+        demand = group["demand"].to_numpy(dtype="float64", na_value=np.nan)
+        remaining = float(group["_stock"].iloc[0]) if pd.notna(group["_stock"].iloc[0]) else np.nan
+        taken = np.empty(len(group), dtype=object)
+        for i, d in enumerate(demand):
+            if np.isnan(d) or np.isnan(remaining):
+                taken[i] = None
+            elif d <= remaining:
+                taken[i] = True
+                remaining -= d
+            else:
+                taken[i] = False
+        out = group[names].copy()
+        out["taken"] = taken
+        return out
+
+    return stocked.groupBy("product_id", "_stock").applyInPandas(walk, schema)
+
+
+def greedy_take_in_rounds(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
+    """Walk each product's demands in `order` from its stock: a demand not above what remains is
+    taken and lowers it; a larger one is short, takes nothing, and later demands may still fit.
 
     The walk runs in rounds over all products at once. In a round, each product's pending
     demands get running sums; every demand before the first whose running sum exceeds the
@@ -70,12 +122,16 @@ def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataF
     """
     spark = demands.sparkSession
     work_dir(spark)
-    pending = demands.select("product_id", *order, F.col("demand").cast("bigint").alias("demand")).join(
+    joined = demands.select("product_id", *order, F.col("demand").cast("bigint").alias("demand")).join(
         stock.select("product_id", F.col("stock").cast("bigint").alias("remaining")), "product_id"
-    ).checkpoint(eager=True)
-    settled: list[DataFrame] = []
+    )
+    unknown = F.col("demand").isNull() | F.col("remaining").isNull()
+    settled: list[DataFrame] = [
+        joined.where(unknown).select("product_id", *order, "demand", F.lit(None).cast("boolean").alias("taken"))
+    ]
+    pending = joined.where(~unknown).checkpoint(eager=True)
     ordinal = F.struct(*[F.col(c) for c in order])
-    while True:
+    while not pending.isEmpty():
         slack = pending.groupBy("product_id").agg(
             F.sum(F.when(F.col("demand") < 0, -F.col("demand")).otherwise(0)).alias("_slack")
         )
@@ -99,8 +155,6 @@ def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataF
         )
         used = marked.where(F.col("_phase") == 0).groupBy("product_id").agg(F.sum("demand").alias("_used"))
         rest = marked.where(F.col("_phase") == 2)
-        if rest.isEmpty():
-            break
         pending = (
             rest.join(used, "product_id", "left")
             .select(
@@ -116,6 +170,3 @@ def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataF
         result = result.unionByName(frame)
     return result
 
-
-def first_in(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])

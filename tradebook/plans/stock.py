@@ -60,9 +60,10 @@ def receive(book: Book, receipts: DataFrame) -> Change:
     first receipt and new ids in order of vendor code.
 
     `receipts` has request_seq, quantity and the products columns except id and
-    storage_quantity. Receipts are summed per code before they meet the products table.
+    storage_quantity. Receipts are summed per code before they meet the products table; a receipt
+    without a vendor code can neither match nor register a product and is left out.
     """
-    per_code = receipts.groupBy("vendor_code").agg(
+    per_code = receipts.where(F.col("vendor_code").isNotNull()).groupBy("vendor_code").agg(
         F.sum("quantity").cast(LONG).alias("received"),
         F.min(F.struct("request_seq", *[c for c in PRODUCT_COLUMNS if c not in ("id", "vendor_code", "storage_quantity")])).alias(
             "_first"
