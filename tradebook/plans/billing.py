@@ -13,6 +13,7 @@ from tradebook.functions.expressions import as_timestamp, line_value, ts_literal
 from tradebook.operators.changes import update, update_from
 from tradebook.operators.relations import entries, line_products
 from tradebook.operators.stock_order import greedy_take
+from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import ACTIVE, BANK, CANCELLED, CASH, COMPANY, PERSON, SCHEMAS
 
@@ -109,8 +110,10 @@ def settlement_demands(book: Book, documents: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _walk(book: Book, demands: DataFrame) -> DataFrame:
+    """The walk's decisions, checkpointed: every table a settlement writes depends on them."""
+    work_dir(book.spark)
     stock = book["products"].select(F.col("id").alias("product_id"), F.col("storage_quantity").alias("stock"))
-    return greedy_take(demands, stock, ["issue_date", "invoice_id"])
+    return greedy_take(demands, stock, ["issue_date", "invoice_id"]).checkpoint(eager=True)
 
 
 def _debit(book: Book, taken: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradebook.functions.expressions import matches, one_of
-from tradebook.sources.book import Book, table_path, write_tables
+from tradebook.sources.book import Book, run_concurrently, table_path, write_tables
 from tradebook.sources.schema import (
     BOOK_TABLES,
     CUSTOMER_TYPES,
@@ -74,27 +74,27 @@ def _rule_scan(book: Book, table: str, rules: list[tuple[str, Column]]) -> DataF
     )
 
 
+def _null_rules(table: str) -> list[tuple[str, Column]]:
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(table)]
+
+
+def _limit_rules(table: str) -> list[tuple[str, Column]]:
+    rules = [(f"max_length:{c}", F.char_length(F.col(c)) > F.lit(n)) for c, n in MAX_LENGTHS.get(table, {}).items()]
+    rules += [
+        (f"range:{c}", ~F.col(c).between(F.lit(lo).cast("decimal(10,4)"), F.lit(hi).cast("decimal(10,4)")))
+        for c, (lo, hi) in MONEY_RANGES.get(table, {}).items()
+    ]
+    return rules
+
+
 def null_violations(book: Book, tables: tuple[str, ...] = BOOK_TABLES) -> DataFrame:
     """Missing values in columns declared NOT NULL; an empty string is not NULL."""
-    frames = [
-        _rule_scan(book, t, [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(t)]) for t in tables
-    ]
-    return _union(frames, book).distinct()
+    return _union([_rule_scan(book, t, _null_rules(t)) for t in tables], book).distinct()
 
 
 def limit_violations(book: Book) -> DataFrame:
     """Strings longer than their declared maximum (in characters) and money outside its range."""
-    frames = []
-    for table in BOOK_TABLES:
-        rules = [
-            (f"max_length:{c}", F.char_length(F.col(c)) > F.lit(n)) for c, n in MAX_LENGTHS.get(table, {}).items()
-        ]
-        rules += [
-            (f"range:{c}", ~F.col(c).between(F.lit(lo).cast("decimal(10,4)"), F.lit(hi).cast("decimal(10,4)")))
-            for c, (lo, hi) in MONEY_RANGES.get(table, {}).items()
-        ]
-        if rules:
-            frames.append(_rule_scan(book, table, rules))
+    frames = [_rule_scan(book, t, _limit_rules(t)) for t in BOOK_TABLES if _limit_rules(t)]
     return _union(frames, book).distinct()
 
 
@@ -146,6 +146,10 @@ def key_violations(book: Book) -> DataFrame:
     hot key value costs one aggregate row, not a group in one task. A key with a NULL part is never
     a duplicate; values compare exactly.
     """
+    return _union(_key_frames(book), book).distinct()
+
+
+def _key_frames(book: Book) -> list[DataFrame]:
     frames = []
     for table, cols, row_filter in UNIQUE_KEYS:
         df = book[table]
@@ -161,11 +165,15 @@ def key_violations(book: Book) -> DataFrame:
                 row_key(table).alias("row_key"),
             )
         )
-    return _union(frames, book).distinct()
+    return frames
 
 
 def orphans(book: Book) -> DataFrame:
     """Rows whose non-NULL reference names no parent row, under the eleven foreign keys."""
+    return _union(_orphan_frames(book), book).distinct()
+
+
+def _orphan_frames(book: Book) -> list[DataFrame]:
     frames = []
     for child, column, parent, parent_column in FOREIGN_KEYS:
         parents = book[parent].select(F.col(parent_column).alias("_ref")).where(F.col("_ref").isNotNull())
@@ -178,15 +186,20 @@ def orphans(book: Book) -> DataFrame:
                 row_key(child).alias("row_key"),
             )
         )
-    return _union(frames, book).distinct()
+    return frames
 
 
 def integrity_violations(book: Book) -> DataFrame:
-    """Every violation of the book, one row per broken rule and offending row key."""
-    return reduce(
-        DataFrame.unionByName,
-        [null_violations(book), limit_violations(book), rule_violations(book), key_violations(book), orphans(book)],
-    ).distinct()
+    """Every violation of the book, one row per broken rule and offending row key.
+
+    All row-level rules of a table (NOT NULL, limits, CHECKs) are evaluated in one scan, and the
+    union of every check is de-duplicated once at the end.
+    """
+    checks = check_rules()
+    row_level = [
+        _rule_scan(book, t, _null_rules(t) + _limit_rules(t) + checks.get(t, [])) for t in BOOK_TABLES
+    ]
+    return _union(row_level + _key_frames(book) + _orphan_frames(book), book).distinct()
 
 
 def load_book(book: Book, out: str) -> DataFrame:
@@ -211,12 +224,11 @@ def load_book(book: Book, out: str) -> DataFrame:
     rules_by_key = spark.read.parquet(rules_path)
 
     settled: dict[str, DataFrame] = {}
-    summaries = []
-    for table in PARENTS_FIRST:
+    summaries: dict[str, DataFrame] = {}
+
+    def settle(table: str) -> None:
         rows = grouped[table].withColumn("_key", row_key(table))
-        own = rules_by_key.where(F.col("table_name") == table).select(
-            F.col("row_key").alias("_key"), "_rules"
-        )
+        own = rules_by_key.where(F.col("table_name") == table).select(F.col("row_key").alias("_key"), "_rules")
         rows = rows.join(own, rows["_key"].eqNullSafe(own["_key"]), "left").drop(own["_key"])
         parent_rejected = F.lit(False)
         for child, column, parent, parent_column in FOREIGN_KEYS:
@@ -239,22 +251,18 @@ def load_book(book: Book, out: str) -> DataFrame:
         rows.select(*columns[table], "_copies", "_rules", "_parent_rejected", "_rejected").write.mode(
             "errorifexists"
         ).parquet(status_path)
-        settled[table] = spark.read.parquet(status_path)
-        s = settled[table]
-        write_tables({table: s.where(~F.col("_rejected")).select(*columns[table])}, f"{out}/clean")
-        all_rules = F.coalesce(F.col("_rules"), F.array().cast("array<string>"))
+        s = spark.read.parquet(status_path)
+        settled[table] = s
+        no_rules = F.array().cast("array<string>")
         quarantine_rules = F.array_distinct(
             F.concat(
-                all_rules,
-                F.when(F.col("_parent_rejected"), F.array(F.lit(PARENT_REJECTED))).otherwise(
-                    F.array().cast("array<string>")
-                ),
-                F.when(~F.col("_rejected") | (F.col("_copies") > 1), F.array(F.lit(REPEAT))).otherwise(
-                    F.array().cast("array<string>")
-                ),
+                F.coalesce(F.col("_rules"), no_rules),
+                F.when(F.col("_parent_rejected"), F.array(F.lit(PARENT_REJECTED))).otherwise(no_rules),
+                F.when(~F.col("_rejected") | (F.col("_copies") > 1), F.array(F.lit(REPEAT))).otherwise(no_rules),
             )
         )
         rejected_copies = F.when(F.col("_rejected"), F.col("_copies")).otherwise(F.col("_copies") - 1)
+        write_tables({table: s.where(~F.col("_rejected")).select(*columns[table])}, f"{out}/clean")
         write_tables(
             {
                 table: s.where(rejected_copies > 0).select(
@@ -263,17 +271,23 @@ def load_book(book: Book, out: str) -> DataFrame:
             },
             f"{out}/quarantine",
         )
-        summaries.append(
-            s.agg(
-                F.sum("_copies").alias("rows_read"),
-                F.count(F.when(~F.col("_rejected"), F.lit(1))).alias("rows_kept"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-                F.col("rows_kept").cast("bigint"),
-            )
+        summaries[table] = s.agg(
+            F.sum("_copies").alias("rows_read"),
+            F.count(F.when(~F.col("_rejected"), F.lit(1))).alias("rows_kept"),
+        ).select(
+            F.lit(table).alias("table_name"),
+            F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
+            F.col("rows_kept").cast("bigint"),
         )
-    summary = reduce(DataFrame.unionByName, summaries).withColumn(
+
+    # Tables whose parents are all settled are independent of each other and settle together.
+    remaining = list(PARENTS_FIRST)
+    while remaining:
+        ready = [t for t in remaining if all(fk[2] in settled for fk in FOREIGN_KEYS if fk[0] == t)]
+        run_concurrently([lambda t=t: settle(t) for t in ready])
+        remaining = [t for t in remaining if t not in ready]
+    summaries_in_order = [summaries[t] for t in PARENTS_FIRST]
+    summary = reduce(DataFrame.unionByName, summaries_in_order).withColumn(
         "rows_rejected", F.col("rows_read") - F.col("rows_kept")
     )
     summary_path = table_path(out, "_summary")

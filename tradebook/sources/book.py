@@ -3,7 +3,8 @@ as a new folder so that inputs are never overwritten."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,22 @@ def read_book(spark: SparkSession, root: str) -> Book:
     return Book(spark, root)
 
 
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
+    """Run independent Spark actions from several threads, so small jobs share the cluster
+    instead of queueing one after another. Errors are raised in the caller."""
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def write_tables(tables: Mapping[str, DataFrame], out: str) -> dict[str, str]:
-    """Write each table to `out/<name>.parquet`; `out` must be a new folder."""
-    paths = {}
-    for name, df in tables.items():
-        path = table_path(out, name)
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    """Write each table to `out/<name>.parquet`, concurrently; `out` must be a new folder."""
+    paths = {name: table_path(out, name) for name in tables}
+    run_concurrently(
+        [lambda df=df, path=paths[name]: df.write.mode("errorifexists").parquet(path) for name, df in tables.items()]
+    )
     return paths
 
 
@@ -85,9 +95,9 @@ class Change:
         spark = self.book.spark
         to_write = {name: self.book[name] for name in self.changed}
         to_write.update(extra or {})
+        to_write["_outcome"] = self.outcome
         write_tables(to_write, out)
-        self.outcome.write.mode("errorifexists").parquet(table_path(out, "_outcome"))
-        written = {name: spark.read.parquet(table_path(out, name)) for name in to_write}
+        written = {name: spark.read.parquet(table_path(out, name)) for name in to_write if name != "_outcome"}
         book = self.book.replace(**{k: v for k, v in written.items() if k in self.changed})
         return Change(book, spark.read.parquet(table_path(out, "_outcome")), self.changed)
 
