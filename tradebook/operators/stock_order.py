@@ -83,29 +83,42 @@ def greedy_take(
 
 
 def _walk_groups(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
+    """Walk products whose demand count is bounded: demands are hash-partitioned by product and
+    sorted within each partition, and one pass per partition follows them batch by batch,
+    carrying a product's remaining stock across batch boundaries. Memory stays at one batch."""
     stocked = demands.join(stock.select("product_id", F.col("stock").cast("bigint").alias("_stock")), "product_id")
     fields = [f for f in stocked.schema.fields if f.name != "_stock"]
     schema = T.StructType([*fields, T.StructField("taken", T.BooleanType(), True)])
     names = [f.name for f in fields]
-
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(order, kind="stable")
-        demand = group["demand"].to_numpy(dtype="float64", na_value=np.nan)
-        remaining = float(group["_stock"].iloc[0]) if pd.notna(group["_stock"].iloc[0]) else np.nan
-        taken = np.empty(len(group), dtype=object)
-        for i, d in enumerate(demand):
-            if np.isnan(d) or np.isnan(remaining):
-                taken[i] = None
-            elif d <= remaining:
-                taken[i] = True
-                remaining -= d
-            else:
-                taken[i] = False
-        out = group[names].copy()
-        out["taken"] = taken
-        return out
-
-    return stocked.groupBy("product_id", "_stock").applyInPandas(walk, schema)
+    partitions = int(demands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arranged = stocked.repartition(partitions, "product_id").sortWithinPartitions("product_id", "_stock", *order)
+
+    def walk(batches):
+        current = None
+        remaining = np.nan
+        for batch in batches:
+            products = batch["product_id"].to_numpy()
+            stocks = batch["_stock"].to_numpy(dtype="float64", na_value=np.nan)
+            demand = batch["demand"].to_numpy(dtype="float64", na_value=np.nan)
+            taken = np.empty(len(batch), dtype=object)
+            for i in range(len(batch)):
+                key = (products[i], stocks[i])
+                if key != current:
+                    current = key
+                    remaining = stocks[i]
+                d = demand[i]
+                if np.isnan(d) or np.isnan(remaining):
+                    taken[i] = None
+                elif d <= remaining:
+                    taken[i] = True
+                    remaining -= d
+                else:
+                    taken[i] = False
+            out = batch[names].copy()
+            out["taken"] = taken
+            yield out
+
+    return arranged.mapInPandas(walk, schema)
 
 
 def greedy_take_in_rounds(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:

@@ -133,6 +133,9 @@ def settle(book: Book, payments: DataFrame | None = None, debit: bool = True) ->
     document, and all their lines. The others get the document's payment date, and stock falls by
     their demands only, so no product is oversold. `payments` (document_id, payment_date), if
     given, are applied to the documents first.
+
+    The decisions (one row per candidate or co-deleted invoice) are checkpointed once; each
+    written table is then one join of a stored table against them.
     """
     documents = _apply_payments(book, payments)
     candidates, demands = settlement_demands(book, documents)
@@ -140,29 +143,38 @@ def settle(book: Book, payments: DataFrame | None = None, debit: bool = True) ->
     short_invoices = walked.where(~F.col("taken")).select("invoice_id").distinct()
     doomed_documents = candidates.join(short_invoices, "invoice_id", "left_semi").select("document_id").distinct()
     invoices = book["invoices"]
-    deleted = invoices.join(
-        doomed_documents, invoices["document_id"] == doomed_documents["document_id"], "left_semi"
-    ).select(F.col("id").alias("invoice_id")).distinct()
-    settled = candidates.join(deleted, "invoice_id", "left_anti").select("invoice_id", "_doc_paid")
-    new_invoices = update_from(
-        invoices.join(deleted, invoices["id"] == deleted["invoice_id"], "left_anti"),
-        settled,
-        "id",
-        "invoice_id",
-        {"payment_date": "_doc_paid"},
+    deleted = (
+        invoices.join(doomed_documents, invoices["document_id"] == doomed_documents["document_id"], "left_semi")
+        .select(F.col("id").alias("invoice_id"), "document_id")
+        .distinct()
+    )
+    settled = candidates.join(deleted.select("invoice_id"), "invoice_id", "left_anti")
+    decisions = (
+        settled.select(
+            "invoice_id", "document_id", F.lit("settled").alias("outcome"), F.col("_doc_paid").alias("payment_date")
+        )
+        .unionByName(
+            deleted.select(
+                "invoice_id",
+                "document_id",
+                F.lit("deleted").alias("outcome"),
+                F.lit(None).cast("timestamp_ntz").alias("payment_date"),
+            )
+        )
+        .checkpoint(eager=True)
     )
-    new_documents = documents.join(doomed_documents, documents["id"] == doomed_documents["document_id"], "left_anti")
+    gone = decisions.where(F.col("outcome") == "deleted")
+    paid = decisions.where(F.col("outcome") == "settled").select("invoice_id", F.col("payment_date").alias("_paid"))
+    kept_invoices = invoices.join(gone.select("invoice_id"), invoices["id"] == gone["invoice_id"], "left_anti")
+    new_invoices = update_from(kept_invoices, paid, "id", "invoice_id", {"payment_date": "_paid"})
+    gone_documents = gone.select(F.col("document_id").alias("_doc")).distinct()
+    new_documents = documents.join(gone_documents, documents["id"] == gone_documents["_doc"], "left_anti")
     deals = book["deals"]
-    new_deals = deals.join(deleted, deals["invoice_id"] == deleted["invoice_id"], "left_anti")
-    kept_taken = walked.join(settled.select("invoice_id"), "invoice_id", "left_semi")
+    new_deals = deals.join(gone.select(F.col("invoice_id").alias("_inv")), deals["invoice_id"] == F.col("_inv"), "left_anti")
     tables = {"invoices": new_invoices, "payment_documents": new_documents, "deals": new_deals}
     if debit:
-        tables["products"] = _debit(book, kept_taken)
-    outcome = settled.select(
-        "invoice_id", F.lit("settled").alias("outcome"), F.col("_doc_paid").alias("payment_date")
-    ).unionByName(
-        deleted.select("invoice_id", F.lit("deleted").alias("outcome"), F.lit(None).cast("timestamp_ntz").alias("payment_date"))
-    )
+        tables["products"] = _debit(book, walked.join(paid.select("invoice_id"), "invoice_id", "left_semi"))
+    outcome = decisions.select("invoice_id", "outcome", "payment_date")
     return Change(book.replace(**tables), outcome, tuple(tables))
 
 
