@@ -213,8 +213,13 @@ def load_book(book: Book, out: str) -> DataFrame:
     """
     spark = book.spark
     columns = {t: [f.name for f in SCHEMAS[t].fields] for t in BOOK_TABLES}
-    # One row per distinct content, with its number of stored copies.
-    grouped = {t: book[t].groupBy(*columns[t]).agg(F.count(F.lit(1)).alias("_copies")) for t in BOOK_TABLES}
+    # One row per distinct content, with its number of stored copies, written once and read back
+    # so that the audit and the settling below do not repeat the aggregation.
+    distinct_paths = write_tables(
+        {t: book[t].groupBy(*columns[t]).agg(F.count(F.lit(1)).alias("_copies")) for t in BOOK_TABLES},
+        f"{out}/_distinct",
+    )
+    grouped = {t: spark.read.parquet(path) for t, path in distinct_paths.items()}
     distinct_book = Book(spark, None, {t: grouped[t].drop("_copies") for t in BOOK_TABLES})
     rules_by_key = (
         integrity_violations(distinct_book).groupBy("table_name", "row_key").agg(F.collect_set("rule").alias("_rules"))
