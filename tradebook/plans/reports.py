@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,18 +142,14 @@ def customer_risk(book: Book) -> DataFrame:
 def _lines_with_invoice_shape(book: Book) -> DataFrame:
     """Lines carrying their invoice's line count n and total quantity Q.
 
-    A window over invoice_id computes both in the same shuffle that the following join to
-    invoices needs, so the lines are exchanged once.
+    The per-invoice totals are a partial aggregate joined back on the invoice id, so even an
+    invoice with very many lines never has to sit in one task.
     """
-    per_invoice = Window.partitionBy("invoice_id")
-    return book["deals"].select(
-        F.col("id").alias("deal_id"),
-        "invoice_id",
-        F.col("product_in_price_id").alias("entry_id"),
-        "quantity",
-        F.count(F.lit(1)).over(per_invoice).alias("n"),
-        F.sum("quantity").over(per_invoice).alias("q_total"),
+    lines = book["deals"].select(
+        F.col("id").alias("deal_id"), "invoice_id", F.col("product_in_price_id").alias("entry_id"), "quantity"
     )
+    shape = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q_total"))
+    return lines.join(shape, "invoice_id")
 
 
 def product_sales(book: Book, as_of: dt.datetime) -> DataFrame:
