@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.seed import seed_book
 from tradebook.plans import customers
+from tradebook.plans.integrity import key_violations
 from tradebook.sources.schema import SCHEMAS
 
 AS_OF = dt.datetime(2016, 12, 31)
@@ -83,3 +84,40 @@ def test_company_twice_makes_one_id_and_rerun_adds_none(spark):
     )
     again = customers.register_customers(after, batch, AS_OF)
     assert {r["outcome"] for r in again.outcome.collect()} == {"updated"}
+
+
+def test_overwrite_closed_takes_the_closing_details(spark):
+    book = seed_book(spark)
+    first = person(last="First")
+    second = person(last="Second")
+    third = person(last="Third")
+    batch = requests(
+        spark,
+        [(s, dt.datetime(2016, 12, s), "person", p, None) for s, p in [(1, first), (2, second), (3, third)]],
+    )
+    change = customers.register_persons(book, batch, AS_OF, overwrite_closed=True)
+    rows = {r["request_seq"]: (r["last_name"], r["edited"]) for r in change.outcome.collect()}
+    assert rows == {1: ("Second", AS_OF), 2: ("Third", AS_OF), 3: ("Third", None)}
+    kept = customers.register_persons(book, batch, AS_OF)
+    assert {r["request_seq"]: r["last_name"] for r in kept.outcome.collect()} == {1: "First", 2: "Second", 3: "Third"}
+
+
+def test_case_and_trailing_space_insensitive_keys(spark):
+    book = seed_book(spark)
+    # A second company that differs from company 3 only in case and a trailing space.
+    twin = (9, "VECTOR ", "Moscow, Mira 5", "+7(495)000-00-09", "1003", "account 1", "retail", None)
+    extended = book.replace(
+        companies=book["companies"].unionByName(spark.createDataFrame([twin], SCHEMAS["companies"])),
+        customers=book["customers"].unionByName(spark.createDataFrame([(9, "company")], SCHEMAS["customers"])),
+    )
+    exact = key_violations(extended).where(F.col("rule") == "unique:company_name,license_id").count()
+    relaxed = key_violations(extended, collation="UTF8_LCASE_RTRIM").where(
+        F.col("rule") == "unique:company_name,license_id"
+    )
+    assert exact == 0
+    assert sorted(r["row_key"] for r in relaxed.collect()) == ["3", "9"]
+    batch = requests(spark, [(1, dt.datetime(2016, 12, 1), "company", None, company(name="vector", license_id="1003"))])
+    strict = customers.register_companies(book, batch, AS_OF)
+    loose = customers.register_companies(book, batch, AS_OF, collation="UTF8_LCASE_RTRIM")
+    assert [r["is_new"] for r in strict.outcome.collect()] == [True]
+    assert [(r["id"], r["is_new"]) for r in loose.outcome.collect()] == [(3, False)]

@@ -24,6 +24,8 @@ from tradebook.operators.relations import entries
 from tradebook.sources.book import Book
 from tradebook.sources.schema import (
     CANCELLED,
+    DISPLAY_LABELS,
+    SCHEMAS,
     PACKAGINGS,
     PASSPORT_ID_FORMAT,
     PASSPORT_SERIES_FORMAT,
@@ -116,3 +118,9 @@ def cancelled_marks(invoices: DataFrame) -> DataFrame:
     that join is this projection, so no shuffle is needed.
     """
     return invoices.select("id", F.when(F.col("invoice_status") == CANCELLED, F.col("id")).alias("cancelled_id"))
+
+
+def listing(book: Book, table: str) -> DataFrame:
+    """Every row and column of a table, under the table's display labels."""
+    columns = [f.name for f in SCHEMAS[table].fields]
+    return book[table].select(*[F.col(c).alias(label) for c, label in zip(columns, DISPLAY_LABELS[table], strict=True)])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.expressions import as_timestamp, license_number, matches, ts_literal
 from tradebook.operators.ranking import assign_ids_above, consecutive_rank
-from tradebook.plans.integrity import check_rules
+from tradebook.plans.integrity import check_rules, comparable
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import (
     COMPANY,
@@ -110,11 +110,21 @@ def person_rows(requests: DataFrame) -> DataFrame:
     return person.select("request_seq", *cols, F.lit(None).cast("timestamp_ntz").alias("edited"))
 
 
-def register_persons(book: Book, requests: DataFrame, as_of: dt.datetime, first_id_after: Column | None = None) -> Change:
+def register_persons(
+    book: Book,
+    requests: DataFrame,
+    as_of: dt.datetime,
+    first_id_after: Column | None = None,
+    overwrite_closed: bool = False,
+) -> Change:
     """Versioned upsert by exact passport: every accepted person request becomes a new customer
     and a current persons row; an older current row of the same passport, already stored or from
     an earlier request of the batch, is closed with edited = as_of and keeps its details.
 
+    With `overwrite_closed`, a closed row instead takes the details of the request that closed it
+    (the first request of its passport for a stored row, the next one for a row of the batch),
+    as the firm's original procedure did.
+
     Closing uses the largest request_seq per passport (a partial aggregate), not a window, so a
     passport requested many times costs one aggregate row.
     """
@@ -133,6 +143,8 @@ def register_persons(book: Book, requests: DataFrame, as_of: dt.datetime, first_
     old = old.withColumn("_closed", closing).withColumn(
         "edited", F.when(F.col("_closed"), ts_literal(as_of)).otherwise(F.col("edited"))
     )
+    if overwrite_closed:
+        new_rows, old = _overwrite_closed(rows, new_rows, old)
     person_columns = [f.name for f in SCHEMAS["persons"].fields]
     new_persons = new_rows.select(*person_columns)
     all_persons = old.select(*person_columns).unionByName(new_persons)
@@ -148,6 +160,34 @@ def register_persons(book: Book, requests: DataFrame, as_of: dt.datetime, first_
     return Change(book.replace(persons=all_persons, customers=customers), outcome, ("customers", "persons"))
 
 
+PASSPORT = ["passport_series", "passport_id"]
+DETAILS = ["last_name", "first_name", "patronymic", "date_of_birth", "home_address", "phone_number"]
+
+
+def _overwrite_closed(rows: DataFrame, new_rows: DataFrame, old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each closed row the details of the request that closed it.
+
+    A batch row's closer is the next request of its passport: requests get consecutive positions
+    in (passport, request_seq) order, and position + 1 is joined on equality, so no passport is
+    gathered in one task and no pairs are formed.
+    """
+    ordered = consecutive_rank(rows, [F.col(c) for c in [*PASSPORT, "request_seq"]], "_pos")
+    following = ordered.select(
+        (F.col("_pos") - 1).alias("_pos"), *PASSPORT, *[F.col(c).alias(f"_next_{c}") for c in DETAILS]
+    )
+    positions = ordered.select("request_seq", "_pos")
+    closed_new = new_rows.join(positions, "request_seq").join(following, ["_pos", *PASSPORT], "left")
+    replaced = F.col("edited").isNotNull()
+    new_rows = closed_new.withColumns(
+        {c: F.when(replaced, F.col(f"_next_{c}")).otherwise(F.col(c)) for c in DETAILS}
+    ).drop("_pos", *[f"_next_{c}" for c in DETAILS])
+    first = rows.groupBy(*PASSPORT).agg(F.min(F.struct("request_seq", *DETAILS)).alias("_first"))
+    old = old.join(first, PASSPORT, "left").withColumns(
+        {c: F.when(F.col("_closed"), F.col(f"_first.{c}")).otherwise(F.col(c)) for c in DETAILS}
+    ).drop("_first")
+    return new_rows, old
+
+
 def _with_ids(rows: DataFrame, book: Book, first_id_after: Column | None) -> DataFrame:
     if first_id_after is None:
         return assign_ids_above(rows, [F.col("request_seq")], book["customers"])
@@ -157,38 +197,55 @@ def _with_ids(rows: DataFrame, book: Book, first_id_after: Column | None) -> Dat
 
 
 def register_companies(
-    book: Book, requests: DataFrame, as_of: dt.datetime, first_id_after: Column | None = None
+    book: Book,
+    requests: DataFrame,
+    as_of: dt.datetime,
+    first_id_after: Column | None = None,
+    collation: str | None = None,
 ) -> Change:
-    """In-place upsert by exact (company_name, license_id): per key the latest request wins; a
-    stored company with the key takes the winner's address, phone, bank details and category and
-    is stamped edited = as_of, keeping its id; a new key becomes a new customer and company.
-
-    New ids follow the first request of each new key. The winner is a max over (request_seq,
-    fields), a partial aggregate, so a key requested many times stays one aggregate row.
+    """In-place upsert by (company_name, license_id): per key the latest request wins; a stored
+    company with the key takes the winner's address, phone, bank details and category and is
+    stamped edited = as_of, keeping its id, name and licence; a new key becomes a new customer and
+    company with the winner's details.
+
+    Keys compare exactly, or under `collation` (for instance "UTF8_LCASE_RTRIM", so that case and
+    trailing spaces do not make a new company). New ids follow the first request of each new key.
+    The winner is a max over (request_seq, fields), a partial aggregate, so a key requested many
+    times stays one aggregate row.
     """
     as_of = as_timestamp(as_of)
     chosen = accepted_requests(requests, COMPANY).select(
         "request_seq", *[F.col(f"company.{c}").alias(c) for c in COMPANY_COLUMNS]
     )
     key = ["company_name", "license_id"]
+    keys = ["_k0", "_k1"]
+    chosen = chosen.withColumns({k: comparable(chosen, c, collation) for k, c in zip(keys, key, strict=True)})
     updatable = ["company_address", "phone_number", "bank_details", "category"]
-    winners = chosen.groupBy(*key).agg(
-        F.max(F.struct("request_seq", *updatable)).alias("_w"), F.min("request_seq").alias("_first_seq")
-    ).select(*key, "_first_seq", *[F.col(f"_w.{c}").alias(c) for c in ["request_seq", *updatable]])
+    carried = [*key, *updatable]
+    winners = chosen.groupBy(*keys).agg(
+        F.max(F.struct("request_seq", *carried)).alias("_w"), F.min("request_seq").alias("_first_seq")
+    ).select(*keys, "_first_seq", *[F.col(f"_w.{c}").alias(c) for c in ["request_seq", *carried]])
     companies = book["companies"]
-    stored_keys = companies.select(*key).distinct().withColumn("_stored", F.lit(True))
-    winners = winners.join(stored_keys, key, "left")
+    companies_keyed = companies.withColumns(
+        {k: comparable(companies, c, collation) for k, c in zip(keys, key, strict=True)}
+    )
+    stored_keys = companies_keyed.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    winners = winners.join(stored_keys, keys, "left")
     renamed = winners.where(F.col("_stored")).select(
-        *key, "request_seq", *[F.col(c).alias(f"_new_{c}") for c in updatable]
+        *keys, "request_seq", *[F.col(c).alias(f"_new_{c}") for c in updatable]
     )
-    touched = companies.join(renamed, key, "left")
+    touched = companies_keyed.join(renamed, keys, "left")
     hit = F.col("request_seq").isNotNull()
     updated = touched.withColumns(
         {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in updatable}
     ).withColumn("edited", F.when(hit, ts_literal(as_of)).otherwise(F.col("edited")))
     company_columns = [f.name for f in SCHEMAS["companies"].fields]
     fresh = winners.where(F.col("_stored").isNull())
-    fresh = _with_ids(fresh.withColumnRenamed("request_seq", "_winner_seq").withColumnRenamed("_first_seq", "request_seq"), book, first_id_after)
+    fresh = _with_ids(
+        fresh.withColumnRenamed("request_seq", "_winner_seq").withColumnRenamed("_first_seq", "request_seq"),
+        book,
+        first_id_after,
+    )
     fresh = fresh.withColumnRenamed("request_seq", "_first_seq").withColumnRenamed("_winner_seq", "request_seq")
     fresh = fresh.withColumn("edited", F.lit(None).cast("timestamp_ntz"))
     all_companies = updated.select(*company_columns).unionByName(fresh.select(*company_columns))

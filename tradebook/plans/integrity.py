@@ -139,25 +139,35 @@ def rule_violations(book: Book) -> DataFrame:
     return _union(frames, book).distinct()
 
 
-def key_violations(book: Book) -> DataFrame:
+def key_violations(book: Book, collation: str | None = None) -> DataFrame:
     """Rows whose primary or unique key value is held by two or more rows.
 
     Keys are counted with a partial aggregate, and only the duplicated values are joined back, so a
     hot key value costs one aggregate row, not a group in one task. A key with a NULL part is never
-    a duplicate; values compare exactly.
+    a duplicate. Values compare exactly, or under `collation` for string keys (for instance
+    "UTF8_LCASE_RTRIM" to ignore case and trailing spaces).
     """
-    return _union(_key_frames(book), book).distinct()
+    return _union(_key_frames(book, collation), book).distinct()
 
 
-def _key_frames(book: Book) -> list[DataFrame]:
+def comparable(df: DataFrame, column: str, collation: str | None) -> Column:
+    """A key column as compared: collated when asked and the column is a string."""
+    if collation and isinstance(df.schema[column].dataType, T.StringType):
+        return F.collate(F.col(column), collation)
+    return F.col(column)
+
+
+def _key_frames(book: Book, collation: str | None = None) -> list[DataFrame]:
     frames = []
     for table, cols, row_filter in UNIQUE_KEYS:
         df = book[table]
         if row_filter:
             df = df.where(row_filter)
         df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        dup_values = df.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
-        offending = df.join(dup_values, list(cols), "left_semi")
+        keyed = df.withColumns({f"_k{i}": comparable(df, c, collation) for i, c in enumerate(cols)})
+        key_names = [f"_k{i}" for i in range(len(cols))]
+        dup_values = keyed.groupBy(*key_names).count().where(F.col("count") > 1).drop("count")
+        offending = keyed.join(dup_values, key_names, "left_semi")
         frames.append(
             offending.select(
                 F.lit(table).alias("table_name"),

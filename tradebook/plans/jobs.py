@@ -283,6 +283,10 @@ def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 # Filters, joins, scalar functions and aggregates.
 
 
+def labelled_listing(spark: SparkSession, root: str) -> DataFrame:
+    return predicates.listing(read_book(spark, root), "invoices")
+
+
 def filter_compare_null(spark: SparkSession, root: str) -> DataFrame:
     return predicates.unpaid_before(read_book(spark, root)["invoices"], REPORT_AS_OF)
 

@@ -191,6 +191,33 @@ PARENTS_FIRST: tuple[str, ...] = (
     "deals",
 )
 
+# Display labels for listing each table, in column order.
+DISPLAY_LABELS: dict[str, tuple[str, ...]] = {
+    "customers": ("Identifier", "Customer type"),
+    "persons": (
+        "Identifier", "Last name", "First name", "Patronymic", "Date of birth", "Passport series",
+        "Passport number", "Home address", "Phone number", "Date changed",
+    ),
+    "companies": (
+        "Identifier", "Company name", "Company address", "Phone number", "Licence number", "Bank details",
+        "Category", "Date changed",
+    ),
+    "customers_groups": ("Identifier", "Customer group name"),
+    "customers_in_customers_group": ("Customer identifier", "Customer group identifier"),
+    "products": (
+        "Identifier", "Product name", "Vendor code", "Certificate number", "Packaging", "Manufacturer",
+        "Quantity in stock",
+    ),
+    "price_lists": ("Identifier", "Customer group identifier", "Date created", "Category"),
+    "products_in_price_lists": ("Identifier", "Price list identifier", "Product identifier", "Price"),
+    "payment_documents": ("Identifier", "Document type", "Payment date", "Amount due"),
+    "invoices": (
+        "Identifier", "Customer identifier", "Payment document identifier", "Price list number", "Issue date",
+        "Payment date", "Release time", "Status",
+    ),
+    "deals": ("Identifier", "Invoice identifier", "Price entry identifier", "Quantity"),
+}
+
 # Stored codes.
 PERSON = "person"
 COMPANY = "company"
