@@ -114,7 +114,7 @@ def license_numbers(companies: DataFrame) -> DataFrame:
 def cancelled_marks(invoices: DataFrame) -> DataFrame:
     """Each invoice with its own id when it is cancelled, else NULL.
 
-    The source writes this as a left self-join on the id with an extra condition; on a unique key
+    The historical queries write this as a left self-join on the id with an extra condition; on a unique key
     that join is this projection, so no shuffle is needed.
     """
     return invoices.select("id", F.when(F.col("invoice_status") == CANCELLED, F.col("id")).alias("cancelled_id"))

@@ -1,7 +1,7 @@
 """Shared relations over the book: priced lines, per-invoice totals and per-invoice demand.
 
 Reports aggregate lines to invoices once, with a partial aggregate before the shuffle, instead of
-re-joining lines several times; the multiplicities of the source reports are then applied as
+re-joining lines several times; the multiplicities of the historical reports are then applied as
 weights on one row per invoice.
 """
 
