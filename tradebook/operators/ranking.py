@@ -40,6 +40,7 @@ def consecutive_rank(df: DataFrame, order: list[Column], name: str = "rank", par
         (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     return (
+        # One offset row per range partition: the broadcast is bounded by the partition count.
         numbered.join(F.broadcast(offsets), part == F.col("_part"))
         .withColumn(name, F.col("_offset") + local + F.lit(1))
         .drop("_mid", "_part", "_offset")

@@ -1,0 +1,22 @@
+"""Broadcast hints that rest on a checked size, never on an assumption.
+
+A broadcast ships a whole table to every task, so it is only safe for a table whose size is
+known. `bounded_broadcast` counts at most `max_rows + 1` rows (a scan that stops early) and hints
+the broadcast only within the bound; a larger table is left to the adaptive planner, which picks a
+shuffled join or its own size-checked broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables of the book (pricing groups, price lists, per-list factors) stay far below this.
+SMALL_TABLE_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """`df` with a broadcast hint when it holds at most `max_rows` rows, else unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

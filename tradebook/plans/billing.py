@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tradebook.functions.expressions import as_timestamp, line_value, ts_literal
 from tradebook.operators.changes import update, update_from
 from tradebook.operators.relations import entries, line_products
+from tradebook.operators.sizing import bounded_broadcast
 from tradebook.operators.stock_order import greedy_take
 from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
@@ -205,7 +206,7 @@ def invoice_violations(book: Book) -> DataFrame:
     """Invoices priced from a list outside the buyer's groups ('list_not_in_groups'), lines priced
     from another list ('line_off_list'), and open lines above their product's stock ('over_stock')."""
     invoices = book["invoices"]
-    lists = F.broadcast(book["price_lists"].select(F.col("id").alias("price_number"), F.col("group_id")))
+    lists = bounded_broadcast(book["price_lists"].select(F.col("id").alias("price_number"), F.col("group_id")))
     memberships = (
         book["customers_in_customers_group"].select("customer_id", "group_id").distinct().withColumn("_member", F.lit(True))
     )

@@ -34,6 +34,7 @@ from tradebook.functions.expressions import (
     whole_percent,
 )
 from tradebook.operators.relations import entries, invoice_totals, invoices_with_totals
+from tradebook.operators.sizing import SMALL_TABLE_ROWS, bounded_broadcast
 from tradebook.sources.book import Book
 from tradebook.sources.schema import ACTIVE, CANCELLED
 
@@ -41,13 +42,9 @@ LONG = T.LongType()
 
 
 def fixed_dimension(df: DataFrame) -> DataFrame:
-    """Broadcast a table whose size the business fixes (pricing groups and price lists).
-
-    These tables do not grow with customers, products or invoices, so shipping them to every task
-    is bounded; growing tables are left to the adaptive planner, which broadcasts only below its
-    measured size threshold.
-    """
-    return F.broadcast(df)
+    """Broadcast a dimension that does not grow with customers, products or invoices (pricing
+    groups, price lists), after checking its size; see `bounded_broadcast`."""
+    return bounded_broadcast(df)
 
 
 def _lists(book: Book) -> DataFrame:
@@ -377,6 +374,7 @@ def dormant_price_lists(book: Book, as_of: dt.datetime) -> DataFrame:
     the distinct products sold and buyers over all invoices naming them up to as_of."""
     as_of = as_timestamp(as_of)
     lists = _lists(book).select("price_list_id", "category")
+    lists_are_small = lists.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
     recent = (
         book["invoices"]
         .where(in_trailing_months("issue_date", as_of, 6))
@@ -386,7 +384,9 @@ def dormant_price_lists(book: Book, as_of: dt.datetime) -> DataFrame:
     named = book["invoices"].where(F.col("issue_date") <= ts_literal(as_of)).select(
         F.col("id").alias("invoice_id"), F.col("price_number").alias("price_list_id"), "customer_id"
     )
-    named = named.join(fixed_dimension(dormant.select("price_list_id")), "price_list_id")
+    # The dormant lists are a subset of the price lists, whose size was just checked.
+    dormant_ids = dormant.select("price_list_id")
+    named = named.join(F.broadcast(dormant_ids) if lists_are_small else dormant_ids, "price_list_id")
     buyers = named.groupBy("price_list_id").agg(F.count_distinct("customer_id").alias("buyers"))
     sold = (
         book["deals"]

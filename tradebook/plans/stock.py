@@ -12,6 +12,7 @@ from tradebook.functions.expressions import MONEY, as_timestamp, date_literal, t
 from tradebook.operators.changes import update_from
 from tradebook.operators.ranking import assign_ids_above
 from tradebook.operators.relations import line_products
+from tradebook.operators.sizing import bounded_broadcast
 from tradebook.operators.stock_order import running_sum
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import ACTIVE, SCHEMAS
@@ -119,11 +120,11 @@ def reprice(book: Book, factors: DataFrame, as_of: dt.date) -> Change:
     places, under new entry ids in order of (source list, source entry).
     """
     lists = book["price_lists"]
-    chosen = lists.join(F.broadcast(factors.select(F.col("price_list_id").alias("id"), "factor")), "id")
+    chosen = lists.join(bounded_broadcast(factors.select(F.col("price_list_id").alias("id"), "factor")), "id")
     new_lists = assign_ids_above(
         chosen.withColumnRenamed("id", "_source_list"), [F.col("_source_list")], lists, name="id"
     ).withColumn("creation_date", date_literal(as_of))
-    mapping = F.broadcast(new_lists.select("_source_list", F.col("id").alias("_new_list"), "factor"))
+    mapping = bounded_broadcast(new_lists.select("_source_list", F.col("id").alias("_new_list"), "factor"))
     source_entries = book["products_in_price_lists"]
     copied = source_entries.join(mapping, source_entries["price_list_id"] == mapping["_source_list"]).select(
         F.col("id").alias("source_entry_id"),
