@@ -66,7 +66,3 @@ def line_products(book: Book) -> DataFrame:
     )
     return lines.join(entries(book).select("entry_id", "product_id"), "entry_id").join(products, "product_id")
 
-
-def demand_by_product(lines: DataFrame) -> DataFrame:
-    """Summed quantity per product, from lines carrying product_id."""
-    return lines.groupBy("product_id").agg(F.sum("quantity").alias("demand"))

@@ -3,7 +3,7 @@ as a new folder so that inputs are never overwritten."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -101,6 +101,3 @@ class Change:
         book = self.book.replace(**{k: v for k, v in written.items() if k in self.changed})
         return Change(book, spark.read.parquet(table_path(out, "_outcome")), self.changed)
 
-
-def tables_of(book: Book, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: book[name] for name in names}
