@@ -51,8 +51,9 @@ def test_fixture_case(spark):
 
 @pytest.mark.parametrize(
     ("seed", "hot", "group_limit"),
-    # Grouped path; the round-based path alone; and both at once (only the hot product above 20).
-    [(1, 300, 100_000), (2, 300, 100_000), (1, 25, 0), (2, 25, 20)],
+    # Grouped path; the round-based path alone (also on a hot product with many shortfalls and
+    # negative demands); and both at once (only the hot product above 20).
+    [(1, 300, 100_000), (2, 300, 100_000), (1, 25, 0), (2, 300, 0), (2, 25, 20)],
 )
 def test_walk_matches_hand_walk(spark, seed, hot, group_limit):
     rows, stock = random_demands(seed, hot)

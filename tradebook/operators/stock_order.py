@@ -21,10 +21,18 @@ _LOCAL_BITS = 33
 
 
 def running_sum(
-    df: DataFrame, key: str, order: list[str], value: str, name: str = "running", partitions: int | None = None
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str | list[str],
+    name: str | list[str] = "running",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add `name` = sum of `value` over the rows of the same `key` up to and including this row,
-    in `order`, which together with `key` must be a total order."""
+    in `order`, which together with `key` must be a total order. Several value columns can be
+    summed in the same pass by giving lists of values and names."""
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,22 +46,19 @@ def running_sum(
     # Within one range partition and key, rows are summed in order; the group is at most one
     # balanced partition, never a whole hot key.
     local_window = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", F.sum(value).over(local_window))
-    totals = staged.groupBy(key, "_part").agg(F.sum(value).alias("_total"))
+    local = staged.withColumns({f"_local{i}": F.sum(v).over(local_window) for i, v in enumerate(values)})
+    totals = staged.groupBy(key, "_part").agg(*[F.sum(v).alias(f"_total{i}") for i, v in enumerate(values)])
     # At most one row per (key, range partition): the offset window is bounded by the partition count.
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         key,
         "_part",
-        F.coalesce(
-            F.sum("_total").over(Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return (
-        local.join(offsets, [key, "_part"])
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
+        *[F.coalesce(F.sum(f"_total{i}").over(before), F.lit(0)).alias(f"_offset{i}") for i in range(len(values))],
     )
+    joined = local.join(offsets, [key, "_part"])
+    return joined.withColumns(
+        {nm: F.col(f"_offset{i}") + F.col(f"_local{i}") for i, nm in enumerate(names)}
+    ).drop("_part", *[f"_local{i}" for i in range(len(values))], *[f"_offset{i}" for i in range(len(values))])
 
 
 # A product with at most this many demands is walked in one task: its group is known to be small.
@@ -125,13 +130,14 @@ def greedy_take_in_rounds(demands: DataFrame, stock: DataFrame, order: list[str]
     """Walk each product's demands in `order` from its stock: a demand not above what remains is
     taken and lowers it; a larger one is short, takes nothing, and later demands may still fit.
 
-    The walk runs in rounds over all products at once. In a round, each product's pending
-    demands get running sums; every demand before the first whose running sum exceeds the
-    remaining stock is taken, that one is short, and the rest wait for the next round with the
-    reduced stock. Before each round, demands above remaining stock plus all pending negative
-    demands are short for good, since the stock can never grow beyond that. Each round settles at
-    least one demand of every unfinished product, and rounds are checkpointed, so the lineage
-    stays short.
+    The walk runs in rounds over all products at once, one parallel prefix sum per round. Up to the
+    first short demand everything is taken, so that demand is the first whose running sum of
+    pending demands exceeds the remaining stock; all before it are taken. After it, the stock can
+    grow only by the negative demands that come before a given position, so every later demand
+    above the reduced stock plus those is short for good and is settled in the same round. The
+    rest waits for the next round with the reduced stock. Each round settles at least one demand
+    of every unfinished product; with positive demands the rounds number at most about one more
+    than the largest demand. Rounds are checkpointed, so the lineage stays short.
     """
     spark = demands.sparkSession
     work_dir(spark)
@@ -145,41 +151,42 @@ def greedy_take_in_rounds(demands: DataFrame, stock: DataFrame, order: list[str]
     pending = joined.where(~unknown).checkpoint(eager=True)
     ordinal = F.struct(*[F.col(c) for c in order])
     while not pending.isEmpty():
-        slack = pending.groupBy("product_id").agg(
-            F.sum(F.when(F.col("demand") < 0, -F.col("demand")).otherwise(0)).alias("_slack")
+        with_neg = pending.withColumn("_neg", F.when(F.col("demand") < 0, -F.col("demand")).otherwise(0))
+        summed = running_sum(with_neg, "product_id", order, ["demand", "_neg"], ["_run", "_negrun"])
+        first = (
+            summed.where(F.col("_run") > F.col("remaining"))
+            .groupBy("product_id")
+            .agg(F.min(F.struct(ordinal.alias("o"), "_run", "demand", "_negrun")).alias("_f"))
+        )
+        after_first = ordinal > F.col("_f.o")
+        # Stock left after the demands taken before the first short one.
+        reduced = F.col("remaining") - (F.col("_f._run") - F.col("_f.demand"))
+        # Negative demands strictly between the first short one and this one.
+        growth = F.col("_negrun") - F.col("_neg") - F.col("_f._negrun")
+        marked = (
+            summed.join(first, "product_id", "left")
+            .withColumn(
+                "_phase",
+                F.when(F.col("_f").isNull() | (ordinal < F.col("_f.o")), F.lit(0))
+                .when(ordinal == F.col("_f.o"), F.lit(1))
+                .when(after_first & (F.col("demand") > reduced + growth), F.lit(1))
+                .otherwise(F.lit(2)),
+            )
+            .withColumn("_next_remaining", F.when(F.col("_f").isNotNull(), reduced).otherwise(F.col("remaining")))
+            .select("product_id", *order, "demand", "_phase", "_next_remaining")
+            .checkpoint(eager=True)
         )
-        staged = pending.join(slack, "product_id")
-        hopeless = F.col("demand") > F.col("remaining") + F.col("_slack")
-        settled.append(staged.where(hopeless).select("product_id", *order, "demand", F.lit(False).alias("taken")))
-        candidates = staged.where(~hopeless).drop("_slack")
-        summed = running_sum(candidates, "product_id", order, "demand", "_run")
-        over = summed.where(F.col("_run") > F.col("remaining"))
-        first_short = over.groupBy("product_id").agg(F.min(ordinal).alias("_first"))
-        marked = summed.join(first_short, "product_id", "left").withColumn(
-            "_phase",
-            F.when(F.col("_first").isNull() | (ordinal < F.col("_first")), F.lit(0))
-            .when(ordinal == F.col("_first"), F.lit(1))
-            .otherwise(F.lit(2)),
-        ).checkpoint(eager=True)
         settled.append(
             marked.where(F.col("_phase") < 2).select(
                 "product_id", *order, "demand", (F.col("_phase") == 0).alias("taken")
             )
         )
-        used = marked.where(F.col("_phase") == 0).groupBy("product_id").agg(F.sum("demand").alias("_used"))
-        rest = marked.where(F.col("_phase") == 2)
         pending = (
-            rest.join(used, "product_id", "left")
-            .select(
-                "product_id",
-                *order,
-                "demand",
-                (F.col("remaining") - F.coalesce(F.col("_used"), F.lit(0))).alias("remaining"),
-            )
+            marked.where(F.col("_phase") == 2)
+            .select("product_id", *order, "demand", F.col("_next_remaining").alias("remaining"))
             .checkpoint(eager=True)
         )
     result = settled[0]
     for frame in settled[1:]:
         result = result.unionByName(frame)
     return result
-
