@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradebook.functions.expressions import as_timestamp, license_number, matches, ts_literal
 from tradebook.operators.ranking import assign_ids_above, consecutive_rank
 from tradebook.plans.integrity import check_rules, comparable
+from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import (
     COMPANY,
@@ -91,6 +92,13 @@ def accepted_requests(requests: DataFrame, kind: str | None = None) -> DataFrame
     return chosen if kind is None else chosen.where(F.col("kind") == kind)
 
 
+def _accepted_of_kind(requests: DataFrame, kind: str, accepted: DataFrame | None) -> DataFrame:
+    """Accepted requests of one kind, from an already screened batch when one is given."""
+    if accepted is None:
+        return accepted_requests(requests, kind)
+    return accepted.where(F.col("kind") == kind)
+
+
 def new_customer_ids(book: Book, requests: DataFrame) -> DataFrame:
     """Consecutive customer ids above the current maximum for the accepted requests, in request order."""
     rows = accepted_requests(requests).select("request_seq")
@@ -116,6 +124,7 @@ def register_persons(
     as_of: dt.datetime,
     first_id_after: Column | None = None,
     overwrite_closed: bool = False,
+    accepted: DataFrame | None = None,
 ) -> Change:
     """Versioned upsert by exact passport: every accepted person request becomes a new customer
     and a current persons row; an older current row of the same passport, already stored or from
@@ -129,7 +138,7 @@ def register_persons(
     passport requested many times costs one aggregate row.
     """
     as_of = as_timestamp(as_of)
-    chosen = accepted_requests(requests, PERSON)
+    chosen = _accepted_of_kind(requests, PERSON, accepted)
     rows = person_rows(chosen)
     ranked = _with_ids(rows, book, first_id_after)
     latest = rows.groupBy("passport_series", "passport_id").agg(F.max("request_seq").alias("_latest"))
@@ -202,6 +211,7 @@ def register_companies(
     as_of: dt.datetime,
     first_id_after: Column | None = None,
     collation: str | None = None,
+    accepted: DataFrame | None = None,
 ) -> Change:
     """In-place upsert by (company_name, license_id): per key the latest request wins; a stored
     company with the key takes the winner's address, phone, bank details and category and is
@@ -214,7 +224,7 @@ def register_companies(
     times stays one aggregate row.
     """
     as_of = as_timestamp(as_of)
-    chosen = accepted_requests(requests, COMPANY).select(
+    chosen = _accepted_of_kind(requests, COMPANY, accepted).select(
         "request_seq", *[F.col(f"company.{c}").alias(c) for c in COMPANY_COLUMNS]
     )
     key = ["company_name", "license_id"]
@@ -352,10 +362,20 @@ def register_customers(book: Book, requests: DataFrame, as_of: dt.datetime, grou
     person, and for a company 'updated' (its key was stored; the smallest id holding it), 'new'
     (the first request of a new key) or 'merged' (a later request of that key).
     """
-    persons_change = register_persons(book, requests, as_of)
-    accepted_persons = accepted_requests(requests, PERSON).select(F.count(F.lit(1))).scalar()
+    work_dir(book.spark)
+    # Screen the batch once; every later step reads the checkpointed result.
+    screened = screen(requests).checkpoint(eager=True)
+    accepted = (
+        distinct_requests(requests)
+        .join(screened.where("accepted").select("request_seq"), "request_seq", "left_semi")
+        .checkpoint(eager=True)
+    )
+    persons_change = register_persons(book, requests, as_of, accepted=accepted)
+    accepted_persons = accepted.where(F.col("kind") == PERSON).select(F.count(F.lit(1))).scalar()
     base = book["customers"].select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    companies_change = register_companies(book, requests, as_of, first_id_after=base + accepted_persons)
+    companies_change = register_companies(
+        book, requests, as_of, first_id_after=base + accepted_persons, accepted=accepted
+    )
     new_persons = persons_change.outcome.where(F.col("request_seq").isNotNull())
     new_companies = companies_change.outcome.where("is_new")
     created = new_persons.select("id").unionByName(new_companies.select("id"))
@@ -366,9 +386,8 @@ def register_customers(book: Book, requests: DataFrame, as_of: dt.datetime, grou
         new_persons.select("id", F.lit(PERSON).alias("customers_type"))
     ).unionByName(new_companies.select("id", F.lit(COMPANY).alias("customers_type")))
 
-    screened = screen(requests)
     person_ids = new_persons.select("request_seq", F.col("id").alias("_person_id"))
-    company_keys = accepted_requests(requests, COMPANY).select(
+    company_keys = accepted.where(F.col("kind") == COMPANY).select(
         "request_seq", F.col("company.company_name").alias("company_name"), F.col("company.license_id").alias("license_id")
     )
     key = ["company_name", "license_id"]
