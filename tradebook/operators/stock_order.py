@@ -10,7 +10,6 @@ per-(product, partition) totals gives every partition its offset: an exact paral
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

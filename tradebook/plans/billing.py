@@ -127,7 +127,9 @@ def _debit(book: Book, taken: DataFrame) -> DataFrame:
     )
 
 
-def settle(book: Book, payments: DataFrame | None = None, debit: bool = True) -> Change:
+def settle(
+    book: Book, payments: DataFrame | None = None, debit: bool = True, on_shortage: str = "drop_invoice"
+) -> Change:
     """Settle invoices whose document is paid, walking each product's demands in issue order.
 
     A candidate with any short demand is deleted with its document, every invoice sharing that
@@ -136,8 +138,13 @@ def settle(book: Book, payments: DataFrame | None = None, debit: bool = True) ->
     given, are applied to the documents first.
 
     The decisions (one row per candidate or co-deleted invoice) are checkpointed once; each
-    written table is then one join of a stored table against them.
+    written table is then one join of a stored table against them. With
+    `on_shortage="drop_lines"` only the short lines go (see `settle_dropping_lines`).
     """
+    if on_shortage == "drop_lines":
+        return settle_dropping_lines(book, payments, debit)
+    if on_shortage != "drop_invoice":
+        raise ValueError(f"on_shortage must be 'drop_invoice' or 'drop_lines', not {on_shortage!r}")
     documents = _apply_payments(book, payments)
     candidates, demands = settlement_demands(book, documents)
     walked = _walk(book, demands)

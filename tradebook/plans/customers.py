@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.expressions import as_timestamp, license_number, matches, ts_literal
 from tradebook.operators.ranking import assign_ids_above, consecutive_rank
-from tradebook.plans.integrity import check_rules, comparable
+from tradebook.plans.integrity import append_checked, comparable
 from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import (
@@ -29,7 +29,6 @@ from tradebook.sources.schema import (
     PERSON_FIELDS,
     PHONE_FORMAT,
     SCHEMAS,
-    required_columns,
 )
 
 PERSON_COLUMNS = [f.name for f in PERSON_FIELDS.fields]
@@ -312,46 +311,15 @@ def enrol(book: Book, group_id: int = RETAIL_GROUP) -> Change:
     )
 
 
-def person_row_faults() -> Column:
-    """TRUE when a persons row breaks a NOT NULL, length or CHECK rule of the persons table."""
-    faults = [F.col(c).isNull() for c in required_columns("persons")]
-    faults += [F.char_length(F.col(c)) > n for c, n in MAX_LENGTHS["persons"].items()]
-    faults += [broken for _, broken in check_rules()["persons"]]
-    return _any(faults)
-
-
 def append_persons(book: Book, requests: DataFrame) -> Change:
     """Append person requests as one batch of persons rows, all or nothing.
 
-    A row is bad when it breaks a persons rule or its exact passport is held by another current
-    row, stored or in the batch. The batch goes in only when no row is bad.
+    The batch rows get new customer ids in request order. A row is bad when it breaks a persons
+    rule or its exact passport is held by another current row, stored or in the batch. The batch
+    goes in only when no row is bad.
     """
     batch = assign_ids_above(person_rows(requests), [F.col("request_seq")], book["customers"])
-    person_columns = [f.name for f in SCHEMAS["persons"].fields]
-    batch = batch.select(*person_columns)
-    persons = book["persons"]
-    current = persons.where(F.col("edited").isNull()).select("passport_series", "passport_id").unionByName(
-        batch.select("passport_series", "passport_id")
-    )
-    holders = (
-        current.where(F.col("passport_series").isNotNull() & F.col("passport_id").isNotNull())
-        .groupBy("passport_series", "passport_id")
-        .agg(F.count(F.lit(1)).alias("_holders"))
-    )
-    checked = batch.join(holders, ["passport_series", "passport_id"], "left").withColumn(
-        "_bad", person_row_faults() | F.coalesce(F.col("_holders") > 1, F.lit(False))
-    )
-    stats = checked.agg(
-        F.count(F.lit(1)).alias("batch_rows"), F.count(F.when(F.col("_bad"), F.lit(1))).alias("bad_rows")
-    )
-    stored_rows = persons.select(F.count(F.lit(1))).scalar()
-    outcome = stats.select(
-        "batch_rows",
-        "bad_rows",
-        (F.col("bad_rows") == 0).alias("accepted"),
-        (stored_rows + F.when(F.col("bad_rows") == 0, F.col("batch_rows")).otherwise(0)).alias("rows_after"),
-    )
-    return Change(book.replace(persons=persons.unionByName(batch)), outcome, ("persons",))
+    return append_checked(book, "persons", batch, keys=[("passport_series", "passport_id")])
 
 
 def register_customers(book: Book, requests: DataFrame, as_of: dt.datetime, group_id: int = RETAIL_GROUP) -> Change:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradebook.functions.expressions import matches, one_of
-from tradebook.sources.book import Book, run_concurrently, table_path, write_tables
+from tradebook.sources.book import Book, Change, run_concurrently, table_path, write_tables
 from tradebook.sources.schema import (
     BOOK_TABLES,
     CUSTOMER_TYPES,
@@ -308,3 +308,48 @@ def load_book(book: Book, out: str) -> DataFrame:
     summary_path = table_path(out, "_summary")
     summary.write.mode("errorifexists").parquet(summary_path)
     return spark.read.parquet(summary_path)
+
+
+def append_checked(
+    book: Book,
+    table: str,
+    rows: DataFrame,
+    keys: list[tuple[str, ...]] | None = None,
+) -> Change:
+    """Append `rows` to `table` all or nothing.
+
+    A new row is bad when it breaks a NOT NULL, length or CHECK rule of the table, or when one of
+    the table's unique keys (or only `keys`, if given) is held by another row, stored or new;
+    filtered keys (current passports) compare only rows that pass the filter. Keys are counted with
+    a partial aggregate over stored and new rows together. The outcome is one row: batch_rows,
+    bad_rows, accepted and rows_after; the new book holds the appended table, to be written only
+    when accepted.
+    """
+    columns = [f.name for f in SCHEMAS[table].fields]
+    rows = rows.select(*columns)
+    stored = book[table]
+    row_rules = _null_rules(table) + _limit_rules(table) + check_rules().get(table, [])
+    bad = reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for _, c in row_rules], F.lit(False))
+    checked = rows.withColumn("_bad", bad)
+    chosen = [(cols, f) for t, cols, f in UNIQUE_KEYS if t == table and (keys is None or cols in keys)]
+    for i, (cols, row_filter) in enumerate(chosen):
+        def keyed(df: DataFrame) -> DataFrame:
+            df = df.where(row_filter) if row_filter else df
+            return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).select(*cols)
+
+        holders = keyed(stored).unionByName(keyed(rows)).groupBy(*cols).agg(F.count(F.lit(1)).alias(f"_holders{i}"))
+        applies = F.expr(row_filter) if row_filter else F.lit(True)
+        checked = checked.join(holders, list(cols), "left").withColumn(
+            "_bad", F.col("_bad") | (applies & F.coalesce(F.col(f"_holders{i}") > 1, F.lit(False)))
+        ).drop(f"_holders{i}")
+    stats = checked.agg(
+        F.count(F.lit(1)).alias("batch_rows"), F.count(F.when(F.col("_bad"), F.lit(1))).alias("bad_rows")
+    )
+    stored_rows = stored.select(F.count(F.lit(1))).scalar()
+    outcome = stats.select(
+        "batch_rows",
+        "bad_rows",
+        (F.col("bad_rows") == 0).alias("accepted"),
+        (stored_rows + F.when(F.col("bad_rows") == 0, F.col("batch_rows")).otherwise(0)).alias("rows_after"),
+    )
+    return Change(book.replace(**{table: stored.unionByName(rows)}), outcome, (table,))
