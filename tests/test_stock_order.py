@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tradebook.operators.ranking import consecutive_rank
+from tradebook.operators.ranking import assign_ids_above, consecutive_rank
 from tradebook.operators.stock_order import greedy_take, running_sum
 
 DEMANDS = "product_id long, day long, invoice_id long, demand long"
@@ -86,3 +86,13 @@ def test_consecutive_rank_is_gapless(spark):
     ranked = consecutive_rank(df, [F.desc("k")], "pos", partitions=6).collect()
     assert sorted(r["pos"] for r in ranked) == list(range(1, 1001))
     assert all(r["pos"] == 1000 - r["k"] for r in ranked)
+
+
+def test_identity_seed_and_step(spark):
+    rows = spark.createDataFrame([(3,), (1,), (2,)], "k long")
+    empty = spark.createDataFrame([], "id long")
+    stored = spark.createDataFrame([(7,), (4,)], "id long")
+    first = {r["k"]: r["id"] for r in assign_ids_above(rows, [F.col("k")], empty, seed=100, step=10).collect()}
+    assert first == {1: 100, 2: 110, 3: 120}
+    after = {r["k"]: r["id"] for r in assign_ids_above(rows, [F.col("k")], stored).collect()}
+    assert after == {1: 8, 2: 9, 3: 10}

@@ -48,9 +48,16 @@ def consecutive_rank(df: DataFrame, order: list[Column], name: str = "rank", par
 
 
 def assign_ids_above(
-    df: DataFrame, order: list[Column], existing: DataFrame, id_column: str = "id", name: str = "id"
+    df: DataFrame,
+    order: list[Column],
+    existing: DataFrame,
+    id_column: str = "id",
+    name: str = "id",
+    seed: int = 1,
+    step: int = 1,
 ) -> DataFrame:
-    """Consecutive ids above the largest `id_column` of `existing` (0 when it is empty), seed 1 and
-    step 1, in the given order. The maximum is a scalar subquery, evaluated once."""
-    base = existing.select(F.coalesce(F.max(id_column), F.lit(0)).cast("bigint")).scalar()
-    return consecutive_rank(df, order, "_rank").withColumn(name, base + F.col("_rank")).drop("_rank")
+    """Identity values for new rows, in the given order: the first is the largest `id_column` of
+    `existing` plus `step` (or `seed` when `existing` is empty), each next one `step` further. The
+    maximum is a scalar subquery, evaluated once."""
+    base = existing.select(F.coalesce(F.max(id_column), F.lit(seed - step)).cast("bigint")).scalar()
+    return consecutive_rank(df, order, "_rank").withColumn(name, base + F.col("_rank") * F.lit(step)).drop("_rank")
