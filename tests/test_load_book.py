@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tradebook.plans import integrity, reports
+from tradebook.plans import billing, integrity, reports
 from tradebook.sources.book import read_book
 from tradebook.sources.schema import BOOK_TABLES
 
@@ -36,6 +36,10 @@ def test_result_does_not_depend_on_partitioning(spark, small):
     results = []
     for partitions in ("3", "13"):
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        results.append(sorted(tuple(r) for r in reports.customer_risk(book).collect()))
+        risk = sorted(tuple(r) for r in reports.customer_risk(book).collect())
+        change = billing.settle(book)
+        settled = sorted(tuple(r) for r in change.outcome.collect())
+        stock = sorted(tuple(r) for r in change.book["products"].collect())
+        results.append((risk, settled, stock))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
