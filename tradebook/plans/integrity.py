@@ -277,14 +277,15 @@ def load_book(book: Book, out: str) -> DataFrame:
             )
         )
         rejected_copies = F.when(F.col("_rejected"), F.col("_copies")).otherwise(F.col("_copies") - 1)
-        write_tables({table: s.where(~F.col("_rejected")).select(*columns[table])}, f"{out}/clean")
-        write_tables(
-            {
-                table: s.where(rejected_copies > 0).select(
-                    *columns[table], quarantine_rules.alias("rules"), rejected_copies.alias("copies")
-                )
-            },
-            f"{out}/quarantine",
+        kept = s.where(~F.col("_rejected")).select(*columns[table])
+        rejected = s.where(rejected_copies > 0).select(
+            *columns[table], quarantine_rules.alias("rules"), rejected_copies.alias("copies")
+        )
+        run_concurrently(
+            [
+                lambda: write_tables({table: kept}, f"{out}/clean"),
+                lambda: write_tables({table: rejected}, f"{out}/quarantine"),
+            ]
         )
         summaries[table] = s.agg(
             F.sum("_copies").alias("rows_read"),
