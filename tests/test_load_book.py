@@ -43,3 +43,22 @@ def test_result_does_not_depend_on_partitioning(spark, small):
         results.append((risk, settled, stock))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_settlement_conserves_stock(spark, small):
+    book = read_book(spark, small)
+    change = billing.settle(book)
+    before = {r["id"]: r["storage_quantity"] for r in book["products"].collect()}
+    after = {r["id"]: r["storage_quantity"] for r in change.book["products"].collect()}
+    settled = change.outcome.where(F.col("outcome") == "settled").select("invoice_id")
+    entries = book["products_in_price_lists"].select(F.col("id").alias("entry"), "product_id")
+    demand = (
+        book["deals"].join(settled, "invoice_id", "left_semi")
+        .join(entries, F.col("product_in_price_id") == F.col("entry"))
+        .groupBy("product_id").agg(F.sum("quantity").alias("d"))
+    )
+    debited = {r["product_id"]: r["d"] for r in demand.collect() if r["product_id"] in before}
+    assert {p: before[p] - after[p] for p in before if before[p] != after[p]} == {
+        p: d for p, d in debited.items() if d != 0
+    }
+    assert all(after[p] >= 0 for p in before if before[p] >= 0)
