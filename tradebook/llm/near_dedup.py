@@ -94,42 +94,62 @@ def _signatures(docs: DataFrame, size: int, likeness: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+class _Leaf:
+    """The leaders of one leaf, and which of them have been tied together."""
+
+    def __init__(self, name: int | None = None):
+        self.name, self.ids, self.tie = name, [], []
+        self.marks: list[np.ndarray] = []
+
+    def _top(self, k: int) -> int:
+        while self.tie[k] != k:
+            k = self.tie[k]
+        return k
+
+    def links(self, ids: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ties new documents to a leader near them, and leaders near one document to each other:
+        never more links than documents and leaders."""
+        alone, first, k = np.ones(len(ids), bool), np.full(len(ids), -1), 0
+        while k < len(self.ids) or alone.any():
+            if k == len(self.ids):
+                new = int(alone.argmax())
+                self.ids.append(int(ids[new]))
+                self.marks.append(sketch[new])
+                self.tie.append(k)
+            like = (sketch == self.marks[k]).mean(axis=1)
+            near = like >= CLUSTER_LIKENESS
+            for other in np.unique(first[near & (first >= 0)]):
+                mine, theirs = self._top(k), self._top(int(other))
+                if mine != theirs:
+                    self.tie[mine] = theirs
+                    yield self.ids[k], self.ids[other]
+            first[near & (first < 0)] = k
+            alone &= like < LEADER_LIKENESS
+            k += 1
+        yield from ((int(a), self.ids[b]) for a, b in zip(ids, first) if a != self.ids[b])
+
+
 def _near_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of documents to the leaders of their leaf; rows come sorted by leaf."""
-    leaf, leaders, marks = None, [], np.zeros((0, COMPARED), np.uint8)
+    leaf = _Leaf()
     for batch in batches:
         if not batch.num_rows:
             continue
-        leaves = batch.column(0).to_numpy()
-        ids = batch.column(1).to_numpy()
+        leaves, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         sketch = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, COMPARED)
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(leaves)) + 1, [len(leaves)]])
-        a, b = [], []
         # A leaf with one row links nothing, but the first and the last may go on in other batches.
-        live = np.flatnonzero((np.diff(cuts) > 1) | (np.arange(len(cuts) - 1) == 0) | (np.arange(len(cuts) - 1) == len(cuts) - 2))
-        for k in live:
+        live = np.diff(cuts) > 1
+        live[[0, -1]] = True
+        found: set[tuple[int, int]] = set()
+        for k in np.flatnonzero(live):
             rows = slice(cuts[k], cuts[k + 1])
-            if leaves[cuts[k]] != leaf:
-                leaf, leaders, marks = leaves[cuts[k]], [], np.zeros((0, COMPARED), np.uint8)
-            here, own = ids[rows], sketch[rows]
-            alone = np.ones(len(here), bool)
-            for leader, mark in zip(leaders, marks):
-                like = (own == mark).mean(axis=1)
-                a.append(here[like >= CLUSTER_LIKENESS])
-                b.append(np.full(len(a[-1]), leader))
-                alone &= like < LEADER_LIKENESS
-            while alone.any():
-                first = int(alone.argmax())
-                like = (own == own[first]).mean(axis=1)
-                a.append(here[like >= CLUSTER_LIKENESS])
-                b.append(np.full(len(a[-1]), here[first]))
-                alone &= like < LEADER_LIKENESS
-                leaders.append(here[first])
-                marks = np.vstack([marks, own[first]])
-        if a:
-            a, b = np.concatenate(a), np.concatenate(b)
-            pairs = np.unique(np.stack([a, b])[:, a != b], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            if leaves[cuts[k]] != leaf.name:
+                leaf = _Leaf(leaves[cuts[k]])
+            found.update(leaf.links(ids[rows], sketch[rows]))
+        if found:
+            a, b = zip(*sorted(found))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def similar_pairs(sets: list[np.ndarray], likeness: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

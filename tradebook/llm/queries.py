@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.llm import decontamination, mixing, near_dedup, nearest, personal_data, quality, secret_scan, token_counts
+from tradebook.llm import decontamination, mixing, near_dedup, nearest, personal_data, quality, repeated_bytes, secret_scan, shared_passages, token_counts
 
 GOOD_ENOUGH = 0.3
 """Least quality score of a text that is kept."""
@@ -59,6 +59,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    left = repeated_bytes.remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document."""
     return token_counts.token_counts(table(spark, folder, "documents"))
@@ -69,6 +75,11 @@ def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mixture(table(spark, folder, "documents"))
 
 
+def passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return shared_passages.find_shared_passages(table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of each embedding whose id is divisible by 20."""
     embeddings = table(spark, folder, "embeddings")

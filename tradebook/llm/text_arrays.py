@@ -6,7 +6,7 @@ a word's hash is the difference of two prefix sums. Hashes are 64 bits wide.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,14 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, n
         first = last
 
 
+def string_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that gives the hash of the bytes at (start, length), for arrays of them."""
+    up, down = _power_tables(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=total[1:])
+    return lambda start, length: mix((total[start + length] - total[start]) * down[start])
+
+
 class Words:
     """The words of a chunk: `start` and `end` as byte places, and `first`, where each document's
     words begin (one more entry than documents)."""
