@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +72,17 @@ def segments(data: np.ndarray, offsets: np.ndarray, repeat: int = REPEAT_BYTES,
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of each document. One that equals an earlier one of the same chunk is known to
+    repeat and needs no ranking: its cover is null. So a string repeated without end is ranked once."""
     for batch in batches:
         for part, data, offsets in chunks(batch, "text"):
             doc, cover, content, start, length = segments(data, offsets)
+            ids = part.column(0).to_numpy()[doc]
+            order = np.lexsort((start, ids, content, cover))
+            known = np.zeros(len(order), bool)
+            known[order[1:]] = (cover[order[1:]] == cover[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(cover), pa.array(content), part.column(0).take(pa.array(doc)), pa.array(start, pa.int32()), pa.array(length, pa.int32())],
+                [pa.array(cover, mask=known), pa.array(content), pa.array(ids), pa.array(start, pa.int32()), pa.array(length, pa.int32())],
                 ["cover", "content", "doc_id", "start", "length"],
             )
 
@@ -87,6 +94,10 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     carried to the next batch, with whether it has been given out."""
     carried, given = None, False
     for batch in batches:
+        settled = batch.column(0).is_null()
+        if batch.column(0).null_count:
+            yield batch.filter(settled)
+            batch = batch.filter(pc.invert(settled))
         if not batch.num_rows:
             continue
         if carried is not None:
@@ -191,7 +202,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     order = ["cover", "content", "doc_id", "start"]
     cut = texts.where("doc_id is not null").mapInArrow(_cut, _SEGMENT)
     path = new_output_dir(spark, "ranked-segments")
-    cut.repartition(partitions, "cover").sortWithinPartitions(*order).mapInArrow(_rank, _SEGMENT).drop("content").write.parquet(path)
+    dealt = F.coalesce("cover", F.xxhash64("doc_id", "start"))
+    cut.repartition(partitions, dealt).sortWithinPartitions(*order).mapInArrow(_rank, _SEGMENT).drop("content").write.parquet(path)
     ranked = spark.read.schema("cover long, doc_id long, start int, length int").parquet(path)
 
     unsettled = ranked.where("cover is not null").groupBy("doc_id").agg(F.collect_list(F.struct("cover", "start", "length")).alias("wanted"))
