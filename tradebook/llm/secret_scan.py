@@ -56,17 +56,19 @@ class RandomnessModel:
     @classmethod
     def train(cls, random: list[str], ordinary: list[str]) -> RandomnessModel:
         """From labelled strings. Secrets of one alphabet say little about others, so the random
-        model starts from an even chance of all letters, digits and signs, and the ordinary one from
-        a few. Signs that join words in identifiers and paths speak for neither."""
+        model starts from an even chance of all letters, digits and signs. The ordinary one starts
+        from how often each is seen at all. Signs that join words in identifiers and paths speak
+        for neither."""
         allowed = np.zeros(128)
         allowed[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = 1
         tables = []
-        for texts, before in ((random, 200.0), (ordinary, 0.05)):
+        for texts, even, weight in ((random, True, 10_000), (ordinary, False, 5)):
             counts = np.zeros((128, 128))
             if texts:
                 data, _ = _joined(texts)
                 np.add.at(counts, (data[:-1], data[1:]), 1)
-            counts = counts * allowed + before * allowed
+            before = allowed if even else (counts.sum(axis=0) + 0.5) * allowed
+            counts = counts * allowed + weight * before / before.sum()
             tables.append(np.log(np.maximum(counts / counts.sum(axis=1, keepdims=True), 1e-12)))
         ratio = tables[0] - tables[1]
         signs = list(b"+/_=-")
