@@ -24,7 +24,8 @@ def test_load_odd_book(spark, odd):
         assert s["rows_read"] == s["rows_kept"] + s["rows_rejected"]
         assert clean[table].count() == s["rows_kept"]
         quarantine = spark.read.parquet(f"{out}/quarantine/{table}.parquet")
-        assert (quarantine.agg(F.sum("copies")).first()[0] or 0) == s["rows_rejected"]
+        assert quarantine.count() == s["rows_rejected"]
+        assert quarantine.where("array_contains(rules, 'parent_rejected') and size(array_except(rules, array('parent_rejected', 'repeat'))) > 0").isEmpty()
     assert integrity.integrity_violations(clean).count() == 0
     # The odd book repeats memberships exactly; the extra copies are rejected as repeats.
     rules = spark.read.parquet(f"{out}/quarantine/customers_in_customers_group.parquet").select(F.explode("rules").alias("r"))

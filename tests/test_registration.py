@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.seed import seed_book
+from tests.seed import book_of
 from tradebook.plans import customers
 from tradebook.plans.integrity import key_violations
 from tradebook.sources.schema import SCHEMAS
@@ -49,7 +49,7 @@ def test_screen_formats(spark):
 
 
 def test_passport_twice_makes_two_ids(spark):
-    book = seed_book(spark)
+    book = book_of(spark)
     full = person()
     batch = requests(
         spark,
@@ -57,26 +57,26 @@ def test_passport_twice_makes_two_ids(spark):
     )
     change = customers.register_persons(book, batch, AS_OF)
     rows = {r["request_seq"]: (r["id"], r["edited"]) for r in change.outcome.collect()}
-    assert rows == {1: (9, AS_OF), 2: (10, None)}
-    assert change.book["customers"].count() == 10
+    assert rows == {1: (23, AS_OF), 2: (24, None)}
+    assert change.book["customers"].count() == 7
 
 
 def test_company_twice_makes_one_id_and_rerun_adds_none(spark):
-    book = seed_book(spark)
+    book = book_of(spark)
     batch = requests(
         spark,
         [
             (1, dt.datetime(2016, 12, 1), "company", None, company(address="Old street")),
             (2, dt.datetime(2016, 12, 2), "company", None, company(address="New street")),
-            (3, dt.datetime(2016, 12, 3), "company", None, company(name="Vector", license_id="1003", address="Moved")),
+            (3, dt.datetime(2016, 12, 3), "company", None, company(name="Fern & Sons", license_id="7021", address="Moved")),
         ],
     )
     change = customers.register_customers(book, batch, AS_OF)
     outcome = {r["request_seq"]: (r["outcome"], r["customer_id"]) for r in change.outcome.collect()}
-    assert outcome == {1: ("new", 9), 2: ("merged", 9), 3: ("updated", 3)}
+    assert outcome == {1: ("new", 23), 2: ("merged", 23), 3: ("updated", 21)}
     companies = {r["id"]: r["company_address"] for r in change.book["companies"].collect()}
-    assert companies[9] == "New street" and companies[3] == "Moved"
-    memberships = change.book["customers_in_customers_group"].where(F.col("customer_id") == 9).collect()
+    assert companies[23] == "New street" and companies[21] == "Moved"
+    memberships = change.book["customers_in_customers_group"].where(F.col("customer_id") == 23).collect()
     assert [r["group_id"] for r in memberships] == [1]
     after = book.replace(
         companies=spark.createDataFrame(change.book["companies"].collect(), SCHEMAS["companies"]),
@@ -87,7 +87,7 @@ def test_company_twice_makes_one_id_and_rerun_adds_none(spark):
 
 
 def test_overwrite_closed_takes_the_closing_details(spark):
-    book = seed_book(spark)
+    book = book_of(spark)
     first = person(last="First")
     second = person(last="Second")
     third = person(last="Third")
@@ -103,21 +103,21 @@ def test_overwrite_closed_takes_the_closing_details(spark):
 
 
 def test_case_and_trailing_space_insensitive_keys(spark):
-    book = seed_book(spark)
-    # A second company that differs from company 3 only in case and a trailing space.
-    twin = (9, "VECTOR ", "Moscow, Mira 5", "+7(495)000-00-09", "1003", "account 1", "retail", None)
+    book = book_of(spark)
+    # A second company that differs from company 21 only in case and a trailing space.
+    twin = (31, "FERN & SONS ", "Mill Lane 8", "+7(812)555-02-31", "7021", "account 1", "retail", None)
     extended = book.replace(
         companies=book["companies"].unionByName(spark.createDataFrame([twin], SCHEMAS["companies"])),
-        customers=book["customers"].unionByName(spark.createDataFrame([(9, "company")], SCHEMAS["customers"])),
+        customers=book["customers"].unionByName(spark.createDataFrame([(31, "company")], SCHEMAS["customers"])),
     )
     exact = key_violations(extended).where(F.col("rule") == "unique:company_name,license_id").count()
     relaxed = key_violations(extended, collation="UTF8_LCASE_RTRIM").where(
         F.col("rule") == "unique:company_name,license_id"
     )
     assert exact == 0
-    assert sorted(r["row_key"] for r in relaxed.collect()) == ["3", "9"]
-    batch = requests(spark, [(1, dt.datetime(2016, 12, 1), "company", None, company(name="vector", license_id="1003"))])
+    assert sorted(r["row_key"] for r in relaxed.collect()) == ["21", "31"]
+    batch = requests(spark, [(1, dt.datetime(2016, 12, 1), "company", None, company(name="fern & sons", license_id="7021"))])
     strict = customers.register_companies(book, batch, AS_OF)
     loose = customers.register_companies(book, batch, AS_OF, collation="UTF8_LCASE_RTRIM")
     assert [r["is_new"] for r in strict.outcome.collect()] == [True]
-    assert [(r["id"], r["is_new"]) for r in loose.outcome.collect()] == [(3, False)]
+    assert [(r["id"], r["is_new"]) for r in loose.outcome.collect()] == [(21, False)]

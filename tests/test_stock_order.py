@@ -1,5 +1,5 @@
-"""The ordered stock operators against plain Python: the greedy walk (both the grouped path and
-the round-based path used for hot products), the parallel running sum and consecutive ranks."""
+"""The ordered stock operators against plain Python: the greedy walk (also of a product
+that runs over many ranges), the parallel running sum and consecutive ranks."""
 
 from __future__ import annotations
 
@@ -49,22 +49,30 @@ def test_fixture_case(spark):
     assert got == {1: True, 2: False, 3: True}
 
 
-@pytest.mark.parametrize(
-    ("seed", "hot", "group_limit"),
-    # Grouped path; the round-based path alone (also on a hot product with many shortfalls and
-    # negative demands); and both at once (only the hot product above 20).
-    [(1, 300, 100_000), (2, 300, 100_000), (1, 25, 0), (2, 300, 0), (2, 25, 20)],
-)
-def test_walk_matches_hand_walk(spark, seed, hot, group_limit):
-    rows, stock = random_demands(seed, hot)
+@pytest.mark.parametrize(("seed", "partitions"), [(1, 1), (1, 9), (2, 9), (3, 40)])
+def test_walk_matches_hand_walk(spark, seed, partitions):
+    rows, stock = random_demands(seed)
     demands = spark.createDataFrame(rows, DEMANDS).repartition(5)
     stock_df = spark.createDataFrame(list(stock.items()), "product_id long, stock long")
-    result = greedy_take(demands, stock_df, ["day", "invoice_id"], group_limit=group_limit)
+    result = greedy_take(demands, stock_df, ["day", "invoice_id"], partitions)
     got = {(r["product_id"], r["day"], r["invoice_id"]): r["taken"] for r in result.collect()}
     assert got == walk_by_hand(rows, stock)
     assert result.count() == len(rows)
 
 
+def test_walk_of_a_million_demands(spark):
+    """One product with a million demands, some of them negative, and stock for a tenth of them."""
+    demand = F.when(F.col("id") % 4001 == 0, -40).otherwise(F.col("id") * 7919 % 13 + 1)
+    demands = spark.range(1_000_000).select(F.lit(1).cast("long").alias("product_id"), F.col("id").alias("day"), demand.cast("long").alias("demand"))
+    stock = spark.createDataFrame([(1, 700_000)], "product_id long, stock long")
+    found = greedy_take(demands, stock, ["day"]).select("day", "taken").toPandas().sort_values("day")["taken"].tolist()
+    remaining = 700_000
+    for day, taken in enumerate(found):
+        wanted = -40 if day % 4001 == 0 else day * 7919 % 13 + 1
+        assert taken == (wanted <= remaining)
+        remaining -= wanted * taken
+
+
 def test_running_sum_with_hot_key(spark):
     rows, _ = random_demands(3)
     df = spark.createDataFrame(rows, DEMANDS)

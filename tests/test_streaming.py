@@ -1,5 +1,5 @@
 """Streaming jobs: the stock levels equal the batch totals however lines are split into files,
-a restart does not count a line twice, and settlement per batch matches settling batch by batch."""
+a restart does not count a line twice, and settlement follows the arrival of documents."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.seed import seed_book
-from tradebook.plans import billing
+from tests.seed import book_of, dated
 from tradebook.sources.book import read_book
 from tradebook.streaming.stock_stream import settle_stream, stock_levels
 
@@ -43,23 +42,18 @@ def test_stock_levels_split_and_restart(spark, small):
     assert all(r["oversold"] == (r["stock_left"] < 0) for r in result.collect())
 
 
-def test_settle_stream_matches_batches(spark):
-    paid_on = dt.datetime(2016, 12, 20)
-    book = seed_book(spark)
-    documents = seed_book(spark, paid_on=paid_on)["payment_documents"]
-    folder = tempfile.mkdtemp(prefix="documents-")
-    early, late = documents.where(F.col("id") <= 4), documents.where(F.col("id") > 4)
-    early.coalesce(1).write.mode("append").parquet(folder)
-    late.coalesce(1).write.mode("append").parquet(folder)
-    out = tempfile.mkdtemp(prefix="settlement-")
-    streamed = settle_stream(spark, folder, book, out, files_per_batch=1)
-    by_stream = {r["invoice_id"]: r["outcome"] for r in streamed.collect()}
-
-    def payments(df):
-        return df.select(F.col("id").alias("document_id"), "payment_date")
-
-    step1 = billing.settle(book, payments(early))
-    step2 = billing.settle(step1.book, payments(late))
-    by_batches = {r["invoice_id"]: r["outcome"] for r in step1.outcome.unionByName(step2.outcome).collect()}
-    assert by_stream == by_batches
-    assert sorted(i for i, o in by_stream.items() if o == "deleted") == [4, 6]
+def test_settlement_follows_arrival(spark):
+    """The base book already dates the documents, but a batch settles only what has arrived."""
+    paid_on = dt.datetime(2016, 7, 25)
+    book = book_of(spark, payment_documents=dated(paid_on))
+    documents = book["payment_documents"]
+    folder, out = tempfile.mkdtemp(prefix="documents-"), tempfile.mkdtemp(prefix="settlement-")
+    # The document of the later invoice, for six of five hoses, arrives first; then the query stops.
+    documents.where("id = 4").coalesce(1).write.mode("append").parquet(folder)
+    first = settle_stream(spark, folder, book, out, files_per_batch=1)
+    assert [(r["invoice_id"], r["outcome"], r["batch"]) for r in first.collect()] == [(4, "deleted", 0)]
+    documents.where("id = 2").coalesce(1).write.mode("append").parquet(folder)
+    both = settle_stream(spark, folder, book, out, files_per_batch=1)
+    assert {(r["invoice_id"], r["outcome"], r["batch"]) for r in both.collect()} == {(4, "deleted", 0), (2, "settled", 1)}
+    stock = spark.read.parquet(f"{out}/batches/1-*/stock.parquet").collect()
+    assert [(r["product_id"], r["storage_quantity"]) for r in stock] == [(2, 4)]

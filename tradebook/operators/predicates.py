@@ -21,7 +21,6 @@ from tradebook.functions.expressions import (
     whole_percent,
 )
 from tradebook.operators.relations import entries
-from tradebook.operators.sizing import bounded_broadcast
 from tradebook.sources.book import Book
 from tradebook.sources.schema import (
     CANCELLED,
@@ -98,7 +97,7 @@ def group_buyer_share(book: Book) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count(F.lit(1)).alias("members"), F.count("_bought").alias("buyers"))
     )
-    groups = bounded_broadcast(book["customers_groups"].select(F.col("id").alias("group_id")))
+    groups = book["customers_groups"].select(F.col("id").alias("group_id"))
     return groups.join(per_group, "group_id", "left").select(
         "group_id",
         F.coalesce(F.col("members"), F.lit(0)).alias("members"),

@@ -10,11 +10,12 @@ per-(product, partition) totals gives every partition its offset: an exact paral
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradebook.session import work_dir
+from tradebook.session import new_output_dir, work_dir
 
 _LOCAL_BITS = 33
 
@@ -60,132 +61,101 @@ def running_sum(
     ).drop("_part", *[f"_local{i}" for i in range(len(values))], *[f"_offset{i}" for i in range(len(values))])
 
 
-# A product with at most this many demands is walked in one task: its group is known to be small.
-GROUP_WALK_LIMIT = 100_000
+def _take(demands: list, remaining: float) -> tuple[list, float]:
+    """The walk itself: which demands are taken, and what remains."""
+    taken: list = []
+    for demand in demands:
+        if demand != demand or remaining != remaining:  # unknown
+            taken.append(None)
+        elif demand <= remaining:
+            taken.append(True)
+            remaining -= demand
+        else:
+            taken.append(False)
+    return taken, remaining
 
 
-def greedy_take(
-    demands: DataFrame, stock: DataFrame, order: list[str], group_limit: int = GROUP_WALK_LIMIT
-) -> DataFrame:
+def _numbers(column) -> np.ndarray:
+    return column.to_numpy(dtype="float64", na_value=np.nan)
+
+
+def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
     """Walk each product's demands in `order` from its stock: a demand not above what remains is
     taken and lowers it; a larger one is short, takes nothing, and later demands may still fit.
 
     `demands` has product_id, the `order` columns and demand; `stock` has product_id and stock.
-    Returns product_id, the order columns, demand and `taken`.
-
-    Products with at most `group_limit` demands (counted first, so the bound is checked) are
-    walked in a grouped pandas pass, one small group per product. Hotter products, which may hold
-    a large share of all demands, are walked by `greedy_take_in_rounds`, which never gathers a
-    product in one task. A NULL demand or stock cannot be compared and leaves `taken` NULL.
+    Returns product_id, the order columns, demand and `taken`. A NULL demand or stock cannot be
+    compared and leaves `taken` NULL; demands of products without a stock row are left out.
+
+    Demands are written in ranges of (product, order), each walked by one task. Only a product that
+    runs on from one range into the next has to hand over what remains of its stock. Three sums say
+    what a range leaves if all or none of its demands are taken; the others are walked once
+    beforehand, one after another. So the steps are bounded by the number of ranges, whatever the
+    number of demands.
     """
-    typed = demands.select("product_id", *order, F.col("demand").cast("bigint").alias("demand"))
-    counts = typed.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    small_products = counts.where(F.col("_n") <= group_limit).select("product_id")
-    small = typed.join(small_products, "product_id", "left_semi")
-    large = typed.join(small_products, "product_id", "left_anti")
-    return _walk_groups(small, stock, order).unionByName(greedy_take_in_rounds(large, stock, order))
-
-
-def _walk_groups(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
-    """Walk products whose demand count is bounded: demands are hash-partitioned by product and
-    sorted within each partition, and one pass per partition follows them batch by batch,
-    carrying a product's remaining stock across batch boundaries. Memory stays at one batch."""
-    stocked = demands.join(stock.select("product_id", F.col("stock").cast("bigint").alias("_stock")), "product_id")
-    fields = [f for f in stocked.schema.fields if f.name != "_stock"]
-    schema = T.StructType([*fields, T.StructField("taken", T.BooleanType(), True)])
-    names = [f.name for f in fields]
-    partitions = int(demands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = stocked.repartition(partitions, "product_id").sortWithinPartitions("product_id", "_stock", *order)
+    spark = demands.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["product_id", *order]
+    known = demands.select(*keys, F.col("demand").cast("bigint").alias("demand")).join(
+        stock.select("product_id", F.col("stock").cast("bigint").alias("_stock")), "product_id"
+    )
+    path = new_output_dir(spark, "demands")
+    known.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).write.partitionBy("_part").parquet(path)
+    ranged = spark.read.schema(T.StructType([*known.schema.fields, T.StructField("_part", T.IntegerType())])).parquet(path)
+    handed = _handed_over(ranged, order)  # at most one entry for each range
+    names = [*keys, "demand"]
+    schema = T.StructType([*(known.schema[c] for c in names), T.StructField("taken", T.BooleanType())])
 
     def walk(batches):
-        current = None
-        remaining = np.nan
+        current, remaining = None, np.nan
         for batch in batches:
-            products = batch["product_id"].to_numpy()
-            stocks = batch["_stock"].to_numpy(dtype="float64", na_value=np.nan)
-            demand = batch["demand"].to_numpy(dtype="float64", na_value=np.nan)
-            taken = np.empty(len(batch), dtype=object)
-            for i in range(len(batch)):
-                key = (products[i], stocks[i])
-                if key != current:
-                    current = key
-                    remaining = stocks[i]
-                d = demand[i]
-                if np.isnan(d) or np.isnan(remaining):
-                    taken[i] = None
-                elif d <= remaining:
-                    taken[i] = True
-                    remaining -= d
-                else:
-                    taken[i] = False
-            out = batch[names].copy()
-            out["taken"] = taken
-            yield out
-
-    return arranged.mapInPandas(walk, schema)
-
-
-def greedy_take_in_rounds(demands: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
-    """Walk each product's demands in `order` from its stock: a demand not above what remains is
-    taken and lowers it; a larger one is short, takes nothing, and later demands may still fit.
+            products, parts, stocks, wanted = batch["product_id"].to_numpy(), batch["_part"].to_numpy(), _numbers(batch["_stock"]), _numbers(batch["demand"])
+            cuts = np.flatnonzero((products[1:] != products[:-1]) | (parts[1:] != parts[:-1])) + 1
+            taken = []
+            for a, b in zip([0, *cuts], [*cuts, len(products)]):
+                if a < b and (parts[a], products[a]) != current:
+                    current = (parts[a], products[a])
+                    remaining = handed.get((int(parts[a]), int(products[a])), stocks[a])
+                found, remaining = _take(wanted[a:b].tolist(), remaining)
+                taken += found
+            yield batch[names].assign(taken=np.array(taken, dtype=object))
+
+    return ranged.repartition(n, "_part").sortWithinPartitions("_part", *keys).mapInPandas(walk, schema)
+
+
+def _handed_over(ranged: DataFrame, order: list[str]) -> dict[tuple[int, int], float]:
+    """What remains of a product's stock where a range (part) goes on with it."""
+    edges = ranged.groupBy("_part").agg(F.min("product_id"), F.max("product_id")).orderBy("_part").collect()
+    onward = {a[0]: a[2] for a, b in zip(edges, edges[1:]) if a[2] == b[1]}
+    if not onward:
+        return {}
+    pairs = ranged.sparkSession.createDataFrame(list(onward.items()), "_part int, product_id long")
+    # A range's rows of one product: bounded by the range.
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.join(F.broadcast(pairs), ["_part", "product_id"]).withColumn("_run", F.sum("demand").over(so_far))
+    sums = summed.groupBy("_part").agg(F.sum("demand").alias("all"), F.max("_run").alias("peak"), F.min("demand").alias("least"), F.first("_stock").alias("stock"))
+    ends = {r["_part"]: r for r in sums.collect()}
+    handed: dict[tuple[int, int], float] = {}
+    following = {a[0]: b[0] for a, b in zip(edges, edges[1:])}
+    for part, product in sorted(onward.items()):
+        end = ends[part]
+        start = handed.get((part, product), np.nan if end["stock"] is None else float(end["stock"]))
+        if start != start or end["all"] is None or end["least"] > start:
+            remaining = start
+        elif end["peak"] <= start:
+            remaining = start - end["all"]
+        else:
+            own = ranged.where((F.col("_part") == part) & (F.col("product_id") == product)).select(*order, "demand")
+            remaining = own.coalesce(1).sortWithinPartitions(*order).mapInPandas(_walk_on(start), "remaining double").first()[0]
+        handed[(following[part], product)] = remaining
+    return handed
+
+
+def _walk_on(start: float):
+    def walk(batches):
+        remaining = start
+        for batch in batches:
+            _, remaining = _take(_numbers(batch["demand"]).tolist(), remaining)
+        yield pd.DataFrame({"remaining": [remaining]})
 
-    The walk runs in rounds over all products at once, one parallel prefix sum per round. Up to the
-    first short demand everything is taken, so that demand is the first whose running sum of
-    pending demands exceeds the remaining stock; all before it are taken. After it, the stock can
-    grow only by the negative demands that come before a given position, so every later demand
-    above the reduced stock plus those is short for good and is settled in the same round. The
-    rest waits for the next round with the reduced stock. Each round settles at least one demand
-    of every unfinished product; with positive demands the rounds number at most about one more
-    than the largest demand. Rounds are checkpointed, so the lineage stays short.
-    """
-    spark = demands.sparkSession
-    work_dir(spark)
-    joined = demands.select("product_id", *order, F.col("demand").cast("bigint").alias("demand")).join(
-        stock.select("product_id", F.col("stock").cast("bigint").alias("remaining")), "product_id"
-    )
-    unknown = F.col("demand").isNull() | F.col("remaining").isNull()
-    settled: list[DataFrame] = [
-        joined.where(unknown).select("product_id", *order, "demand", F.lit(None).cast("boolean").alias("taken"))
-    ]
-    pending = joined.where(~unknown).checkpoint(eager=True)
-    ordinal = F.struct(*[F.col(c) for c in order])
-    while not pending.isEmpty():
-        with_neg = pending.withColumn("_neg", F.when(F.col("demand") < 0, -F.col("demand")).otherwise(0))
-        summed = running_sum(with_neg, "product_id", order, ["demand", "_neg"], ["_run", "_negrun"])
-        first = (
-            summed.where(F.col("_run") > F.col("remaining"))
-            .groupBy("product_id")
-            .agg(F.min(F.struct(ordinal.alias("o"), "_run", "demand", "_negrun")).alias("_f"))
-        )
-        after_first = ordinal > F.col("_f.o")
-        # Stock left after the demands taken before the first short one.
-        reduced = F.col("remaining") - (F.col("_f._run") - F.col("_f.demand"))
-        # Negative demands strictly between the first short one and this one.
-        growth = F.col("_negrun") - F.col("_neg") - F.col("_f._negrun")
-        marked = (
-            summed.join(first, "product_id", "left")
-            .withColumn(
-                "_phase",
-                F.when(F.col("_f").isNull() | (ordinal < F.col("_f.o")), F.lit(0))
-                .when(ordinal == F.col("_f.o"), F.lit(1))
-                .when(after_first & (F.col("demand") > reduced + growth), F.lit(1))
-                .otherwise(F.lit(2)),
-            )
-            .withColumn("_next_remaining", F.when(F.col("_f").isNotNull(), reduced).otherwise(F.col("remaining")))
-            .select("product_id", *order, "demand", "_phase", "_next_remaining")
-            .checkpoint(eager=True)
-        )
-        settled.append(
-            marked.where(F.col("_phase") < 2).select(
-                "product_id", *order, "demand", (F.col("_phase") == 0).alias("taken")
-            )
-        )
-        pending = (
-            marked.where(F.col("_phase") == 2)
-            .select("product_id", *order, "demand", F.col("_next_remaining").alias("remaining"))
-            .checkpoint(eager=True)
-        )
-    result = settled[0]
-    for frame in settled[1:]:
-        result = result.unionByName(frame)
-    return result
+    return walk

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tradebook.functions.expressions import as_timestamp, line_value, ts_literal
 from tradebook.operators.changes import update, update_from
 from tradebook.operators.relations import entries, line_products
-from tradebook.operators.sizing import bounded_broadcast
 from tradebook.operators.stock_order import greedy_take
 from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
@@ -33,7 +32,7 @@ def restock(book: Book, invoice_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     joined = products.join(returned, products["id"] == returned["product_id"], "left")
     new_products = joined.withColumn(
         "storage_quantity",
-        (F.col("storage_quantity") + F.coalesce(F.col("returned"), F.lit(0))).cast("int"),
+        (F.col("storage_quantity") + F.coalesce(F.col("returned"), F.lit(0))).cast(LONG),
     ).select(*[f.name for f in SCHEMAS["products"].fields])
     report = joined.where(F.col("returned").isNotNull()).select(
         F.col("id").alias("product_id"),
@@ -122,7 +121,7 @@ def _debit(book: Book, taken: DataFrame) -> DataFrame:
     products = book["products"]
     return (
         products.join(used, products["id"] == used["product_id"], "left")
-        .withColumn("storage_quantity", (F.col("storage_quantity") - F.coalesce(F.col("_used"), F.lit(0))).cast("int"))
+        .withColumn("storage_quantity", (F.col("storage_quantity") - F.coalesce(F.col("_used"), F.lit(0))).cast(LONG))
         .select(*[f.name for f in SCHEMAS["products"].fields])
     )
 
@@ -213,7 +212,7 @@ def invoice_violations(book: Book) -> DataFrame:
     """Invoices priced from a list outside the buyer's groups ('list_not_in_groups'), lines priced
     from another list ('line_off_list'), and open lines above their product's stock ('over_stock')."""
     invoices = book["invoices"]
-    lists = bounded_broadcast(book["price_lists"].select(F.col("id").alias("price_number"), F.col("group_id")))
+    lists = (book["price_lists"].select(F.col("id").alias("price_number"), F.col("group_id")))
     memberships = (
         book["customers_in_customers_group"].select("customer_id", "group_id").distinct().withColumn("_member", F.lit(True))
     )

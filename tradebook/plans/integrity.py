@@ -218,8 +218,8 @@ def load_book(book: Book, out: str) -> DataFrame:
     Exact copies of a row are kept once; the other copies are rejected as repeats. A row is
     rejected when the audit of the de-duplicated book reports its table and row key, or when every
     parent row its foreign key names was rejected; parents are settled before their children.
-    Each quarantine row is a distinct rejected row with its rules and the number of stored copies
-    it stands for. The input folder is only read.
+    The quarantine holds every rejected row, each copy by itself, with the rules that it broke, or
+    with `parent_rejected` if it broke none of its own. The input folder is only read.
     """
     spark = book.spark
     columns = {t: [f.name for f in SCHEMAS[t].fields] for t in BOOK_TABLES}
@@ -272,15 +272,15 @@ def load_book(book: Book, out: str) -> DataFrame:
         quarantine_rules = F.array_distinct(
             F.concat(
                 F.coalesce(F.col("_rules"), no_rules),
-                F.when(F.col("_parent_rejected"), F.array(F.lit(PARENT_REJECTED))).otherwise(no_rules),
+                F.when(F.col("_parent_rejected") & F.col("_rules").isNull(), F.array(F.lit(PARENT_REJECTED))).otherwise(no_rules),
                 F.when(~F.col("_rejected") | (F.col("_copies") > 1), F.array(F.lit(REPEAT))).otherwise(no_rules),
             )
         )
         rejected_copies = F.when(F.col("_rejected"), F.col("_copies")).otherwise(F.col("_copies") - 1)
         kept = s.where(~F.col("_rejected")).select(*columns[table])
         rejected = s.where(rejected_copies > 0).select(
-            *columns[table], quarantine_rules.alias("rules"), rejected_copies.alias("copies")
-        )
+            *columns[table], quarantine_rules.alias("rules"), F.explode(F.array_repeat(F.lit(1), rejected_copies.cast("int"))).alias("_copy")
+        ).drop("_copy")
         run_concurrently(
             [
                 lambda: write_tables({table: kept}, f"{out}/clean"),

@@ -34,19 +34,12 @@ from tradebook.functions.expressions import (
     whole_percent,
 )
 from tradebook.operators.relations import entries, invoice_totals, invoices_with_totals
-from tradebook.operators.sizing import SMALL_TABLE_ROWS, bounded_broadcast
 from tradebook.sources.book import Book
 from tradebook.sources.schema import ACTIVE, CANCELLED
 
 LONG = T.LongType()
 
 
-def fixed_dimension(df: DataFrame) -> DataFrame:
-    """Broadcast a dimension that does not grow with customers, products or invoices (pricing
-    groups, price lists), after checking its size; see `bounded_broadcast`."""
-    return bounded_broadcast(df)
-
-
 def _lists(book: Book) -> DataFrame:
     return book["price_lists"].select(F.col("id").alias("price_list_id"), "group_id", "category", "creation_date")
 
@@ -71,7 +64,7 @@ def price_list_usage(book: Book, as_of: dt.datetime) -> DataFrame:
     the share can exceed 100. The ratio is rounded to two places before it is multiplied by 100.
     """
     as_of = as_timestamp(as_of)
-    lists = fixed_dimension(_lists(book))
+    lists = (_lists(book))
     invoices = book["invoices"].where(in_year_of("issue_date", as_of))
     counted = invoices.join(lists, invoices["price_number"] == lists["price_list_id"])
     per_list = counted.groupBy("price_list_id", "group_id", "category").agg(
@@ -203,7 +196,7 @@ def price_list_early_sales(book: Book, as_of: dt.datetime) -> DataFrame:
     per_list = counted.groupBy("price_list_id").agg(
         F.sum("quantity").alias("units_sold"), F.count_distinct("customer_id").alias("buyers")
     )
-    lists = fixed_dimension(_lists(book).select("price_list_id", "category"))
+    lists = (_lists(book).select("price_list_id", "category"))
     return per_list.join(lists, "price_list_id").select(
         "price_list_id", "category", F.col("units_sold").cast(LONG), "buyers"
     )
@@ -251,7 +244,7 @@ def top_price_categories(book: Book, as_of: dt.datetime) -> DataFrame:
     """The list categories used for the most invoices over the twelve months up to as_of, with
     buyers, the eligible members of every group holding a list of the category, and their share."""
     as_of = as_timestamp(as_of)
-    lists = fixed_dimension(_lists(book).select("price_list_id", "group_id", "category"))
+    lists = (_lists(book).select("price_list_id", "group_id", "category"))
     invoices = book["invoices"].where(in_trailing_months("issue_date", as_of, 12))
     per_category = (
         invoices.join(lists, invoices["price_number"] == lists["price_list_id"])
@@ -262,7 +255,7 @@ def top_price_categories(book: Book, as_of: dt.datetime) -> DataFrame:
             F.count_distinct("customer_id").alias("buyers"),
         )
     )
-    category_groups = fixed_dimension(lists.select("category", "group_id").distinct())
+    category_groups = (lists.select("category", "group_id").distinct())
     eligible = (
         book["customers_in_customers_group"]
         .join(category_groups, "group_id")
@@ -321,7 +314,7 @@ def product_sales_half_year(book: Book, as_of: dt.datetime) -> DataFrame:
     """Every product's presence in lists created by as_of, its mean entry price, and its sales and
     returns over the true six-month window up to as_of, each line counted once."""
     as_of = as_timestamp(as_of)
-    lists = fixed_dimension(
+    lists = (
         _lists(book).where(F.col("creation_date") <= date_literal(as_of.date())).select("price_list_id")
     )
     presence = (
@@ -374,19 +367,17 @@ def dormant_price_lists(book: Book, as_of: dt.datetime) -> DataFrame:
     the distinct products sold and buyers over all invoices naming them up to as_of."""
     as_of = as_timestamp(as_of)
     lists = _lists(book).select("price_list_id", "category")
-    lists_are_small = lists.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
     recent = (
         book["invoices"]
         .where(in_trailing_months("issue_date", as_of, 6))
         .select(F.col("price_number").alias("price_list_id"))
+        .distinct()  # a row for each list and task, however many invoices name a list
     )
     dormant = lists.join(recent, "price_list_id", "left_anti")
     named = book["invoices"].where(F.col("issue_date") <= ts_literal(as_of)).select(
         F.col("id").alias("invoice_id"), F.col("price_number").alias("price_list_id"), "customer_id"
     )
-    # The dormant lists are a subset of the price lists, whose size was just checked.
-    dormant_ids = dormant.select("price_list_id")
-    named = named.join(F.broadcast(dormant_ids) if lists_are_small else dormant_ids, "price_list_id")
+    named = named.join(dormant.select("price_list_id"), "price_list_id")
     buyers = named.groupBy("price_list_id").agg(F.count_distinct("customer_id").alias("buyers"))
     sold = (
         book["deals"]

@@ -12,7 +12,6 @@ from tradebook.functions.expressions import MONEY, as_timestamp, date_literal, t
 from tradebook.operators.changes import update_from
 from tradebook.operators.ranking import assign_ids_above
 from tradebook.operators.relations import line_products
-from tradebook.operators.sizing import bounded_broadcast
 from tradebook.operators.stock_order import running_sum
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import ACTIVE, SCHEMAS
@@ -43,7 +42,7 @@ def debit_lines(book: Book, lines: DataFrame) -> Change:
         "storage_quantity",
         F.when(any_short, F.col("storage_quantity"))
         .otherwise(F.col("storage_quantity") - F.coalesce(F.col("demand"), F.lit(0)))
-        .cast("int"),
+        .cast(LONG),
     ).select(*PRODUCT_COLUMNS)
     return Change(book.replace(products=debited), outcome, ("products",))
 
@@ -83,13 +82,13 @@ def receive(book: Book, receipts: DataFrame) -> Change:
         F.col("_first.certificate_number").alias("certificate_number"),
         F.col("_first.packaging").alias("packaging"),
         F.col("_first.manufacturer").alias("manufacturer"),
-        F.col("received").cast("int").alias("storage_quantity"),
+        F.col("received").cast(LONG).alias("storage_quantity"),
     )
     updates = known.select("product_id", "received")
     joined = products.join(updates, products["id"] == updates["product_id"], "left")
     restocked = joined.withColumn(
         "storage_quantity",
-        F.when(F.col("received").isNotNull(), (F.col("storage_quantity") + F.col("received")).cast("int")).otherwise(
+        F.when(F.col("received").isNotNull(), (F.col("storage_quantity") + F.col("received")).cast(LONG)).otherwise(
             F.col("storage_quantity")
         ),
     ).select(*PRODUCT_COLUMNS)
@@ -120,11 +119,11 @@ def reprice(book: Book, factors: DataFrame, as_of: dt.date) -> Change:
     places, under new entry ids in order of (source list, source entry).
     """
     lists = book["price_lists"]
-    chosen = lists.join(bounded_broadcast(factors.select(F.col("price_list_id").alias("id"), "factor")), "id")
+    chosen = lists.join((factors.select(F.col("price_list_id").alias("id"), "factor")), "id")
     new_lists = assign_ids_above(
         chosen.withColumnRenamed("id", "_source_list"), [F.col("_source_list")], lists, name="id"
     ).withColumn("creation_date", date_literal(as_of))
-    mapping = bounded_broadcast(new_lists.select("_source_list", F.col("id").alias("_new_list"), "factor"))
+    mapping = (new_lists.select("_source_list", F.col("id").alias("_new_list"), "factor"))
     source_entries = book["products_in_price_lists"]
     copied = source_entries.join(mapping, source_entries["price_list_id"] == mapping["_source_list"]).select(
         F.col("id").alias("source_entry_id"),
@@ -186,7 +185,7 @@ def release(book: Book, as_of: dt.datetime, debit: bool = True) -> Change:
         tables["products"] = (
             products.join(used, products["id"] == used["product_id"], "left")
             .withColumn(
-                "storage_quantity", (F.col("storage_quantity") - F.coalesce(F.col("_used"), F.lit(0))).cast("int")
+                "storage_quantity", (F.col("storage_quantity") - F.coalesce(F.col("_used"), F.lit(0))).cast(LONG)
             )
             .select(*PRODUCT_COLUMNS)
         )

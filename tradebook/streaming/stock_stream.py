@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.operators.changes import update_from
 from tradebook.plans.billing import settle
-from tradebook.sources.book import Book, table_path
+from tradebook.sources.book import Book, table_path, write_tables
 from tradebook.sources.schema import SCHEMAS
 
 
@@ -85,52 +87,72 @@ def current_levels(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-SETTLEMENT_TABLES = ("invoices", "payment_documents", "deals", "products")
-
-
-def _latest_book(spark: SparkSession, base: Book, out: str, before: int) -> Book:
-    """The book as left by the latest committed batch before `before`, else the base book."""
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing has been written there. Other errors are raised."""
     try:
-        commits = spark.read.parquet(f"{out}/commits").where(F.col("batch") < before)
-        last = commits.orderBy(F.desc("batch")).select("folder").limit(1).collect()
-    except Exception:
-        last = []
-    if not last:
-        return base
-    folder = last[0]["folder"]
-    return base.replace(**{t: spark.read.parquet(table_path(folder, t)) for t in SETTLEMENT_TABLES})
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _settled_book(base: Book, out: str, before: int) -> Book:
+    """The base book with the changes of all batches committed before `before` applied. Documents
+    count as dated once they have arrived, whatever the base book says."""
+    spark = base.spark
+    undated = base["payment_documents"].withColumn("payment_date", F.lit(None).cast("timestamp_ntz"))
+    commits = _written(spark, f"{out}/commits")
+    folders = [] if commits is None else [r["folder"] for r in commits.where(F.col("batch") < before).select("folder").distinct().collect()]
+    if not folders:
+        return base.replace(payment_documents=undated)
+
+    def changes(table: str) -> DataFrame:
+        return spark.read.parquet(*[table_path(folder, table) for folder in folders])
+
+    outcome = changes("_outcome")
+    gone = outcome.where(F.col("outcome") == "deleted").select(F.col("invoice_id").alias("_gone"))
+    paid = outcome.where(F.col("outcome") == "settled").select("invoice_id", F.col("payment_date").alias("_paid"))
+    arrived = changes("arrived").groupBy("document_id").agg(F.max_by("payment_date", "batch").alias("_dated"))
+    stock = changes("stock").groupBy("product_id").agg(F.max_by("storage_quantity", "batch").alias("_left"))
+    invoices, deals, products = base["invoices"], base["deals"], base["products"]
+    lost = invoices.join(gone, invoices["id"] == gone["_gone"], "left_semi").select(F.col("document_id").alias("_document"))
+    dated = update_from(undated, arrived, "id", "document_id", {"payment_date": "_dated"})
+    return base.replace(
+        invoices=update_from(invoices.join(gone, invoices["id"] == gone["_gone"], "left_anti"), paid, "id", "invoice_id", {"payment_date": "_paid"}),
+        deals=deals.join(gone, deals["invoice_id"] == gone["_gone"], "left_anti"),
+        payment_documents=dated.join(lost, dated["id"] == lost["_document"], "left_anti"),
+        products=products.join(stock, products["id"] == stock["product_id"], "left")
+        .withColumn("storage_quantity", F.coalesce("_left", F.col("storage_quantity").cast("bigint")))
+        .select(products.columns),
+    )
 
 
 def settle_stream(spark: SparkSession, documents_path: str, base: Book, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Apply settlement to each batch of dated payment documents, in arrival order.
 
-    Each batch settles against the book left by the previous batch and writes the changed tables
-    and its outcome to a fresh attempt folder, then records the folder in `out/commits`. A batch
-    already committed is skipped on replay, so a restart never settles a document twice. Returns
-    the outcomes of all committed batches.
+    A batch settles the invoices whose documents have arrived with it or before, against the stock
+    that earlier batches left. It writes what it changes only: its outcome, the dates of its
+    documents and the new stock of the products it debits, in a fresh folder that is then recorded
+    in `out/commits`. A batch already committed is skipped on replay, so a restart never settles a
+    document twice. Returns the outcomes of all committed batches.
     """
     documents = read_stream(spark, documents_path, "payment_documents", files_per_batch)
-    payments = documents.where(F.col("payment_date").isNotNull()).select(
-        F.col("id").alias("document_id"), "payment_date"
-    )
+    payments = documents.where(F.col("payment_date").isNotNull()).select(F.col("id").alias("document_id"), "payment_date")
 
     def settle_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            done = spark.read.parquet(f"{out}/commits").where(F.col("batch") == batch_id).limit(1).count() > 0
-        except Exception:
-            done = False
-        if done:
+        commits = _written(spark, f"{out}/commits")
+        if commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty():
             return
-        book = _latest_book(spark, base, out, batch_id)
-        folder = f"{out}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
+        book = _settled_book(base, out, batch_id)
         change = settle(book, batch)
-        tables = {t: change.book[t] for t in SETTLEMENT_TABLES}
-        for name, df in tables.items():
-            df.write.parquet(table_path(folder, name))
-        change.outcome.withColumn("batch", F.lit(batch_id)).write.parquet(table_path(folder, "_outcome"))
-        spark.createDataFrame([(batch_id, folder)], "batch long, folder string").write.mode("append").parquet(
-            f"{out}/commits"
-        )
+        before = book["products"].select(F.col("id").alias("_id"), F.col("storage_quantity").alias("_before"))
+        after = change.book["products"].select(F.col("id").alias("product_id"), "storage_quantity")
+        stock = after.join(before, F.col("product_id") == F.col("_id")).where("storage_quantity != _before").select("product_id", "storage_quantity")
+        folder = f"{out}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
+        tables = {"_outcome": change.outcome, "arrived": batch, "stock": stock}
+        write_tables({name: rows.withColumn("batch", F.lit(batch_id)) for name, rows in tables.items()}, folder)
+        spark.createDataFrame([(batch_id, folder)], "batch long, folder string").write.mode("append").parquet(f"{out}/commits")
 
     query = (
         payments.writeStream.foreachBatch(settle_batch)
@@ -143,8 +165,8 @@ def settle_stream(spark: SparkSession, documents_path: str, base: Book, out: str
 
 
 def settlement_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    commits = spark.read.parquet(f"{out}/commits").select("folder").collect()
-    paths = [table_path(row["folder"], "_outcome") for row in commits]
-    if not paths:
+    """The outcomes of all committed batches."""
+    commits = _written(spark, f"{out}/commits")
+    if commits is None:
         return spark.createDataFrame([], "invoice_id long, outcome string, payment_date timestamp_ntz, batch int")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*[table_path(r["folder"], "_outcome") for r in commits.select("folder").distinct().collect()])
