@@ -60,6 +60,10 @@ def product_sales_half_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_sales_half_year(read_book(spark, root), REPORT_AS_OF)
 
 
+def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_revenue_by_category(read_book(spark, root))
+
+
 def dormant_price_lists(spark: SparkSession, root: str) -> DataFrame:
     return reports.dormant_price_lists(read_book(spark, root), REPORT_AS_OF)
 

@@ -460,3 +460,23 @@ def paid_not_released(book: Book, first_month: dt.date, last_month: dt.date) ->
         F.count(F.lit(1)).alias("invoices"),
         F.coalesce(F.sum("v"), F.lit(0)).cast(MONEY_TOTAL).alias("amount"),
     )
+
+
+def monthly_revenue_by_category(book: Book) -> DataFrame:
+    """Units and revenue of active invoices' lines by month of issue and by category of the list that
+    the invoice names, at the price of each line's own entry."""
+    lines = book["deals"].select("invoice_id", F.col("product_in_price_id").alias("entry_id"), "quantity")
+    invoices = book["invoices"].where(F.col("invoice_status") == ACTIVE).select(
+        F.col("id").alias("invoice_id"), F.col("price_number").alias("price_list_id"), F.trunc("issue_date", "month").alias("month")
+    )
+    value = F.col("quantity").cast("decimal(20,0)") * F.col("product_price")
+    return (
+        lines.join(entries(book).select("entry_id", "product_price"), "entry_id")
+        .join(invoices, "invoice_id")
+        # Few lists and months: sums are made before categories are looked up.
+        .groupBy("month", "price_list_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(value).alias("revenue"))
+        .join(_lists(book).select("price_list_id", "category"), "price_list_id")
+        .groupBy("month", "category")
+        .agg(F.sum("units").cast(LONG).alias("units"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+    )
