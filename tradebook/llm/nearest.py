@@ -22,7 +22,8 @@ from tradebook.session import work_dir
 
 SAMPLE_ROWS = 20_000
 """Most vectors that the tree is fitted to and the number of visits is tried on."""
-LEAF_ROWS = 200
+LEAF_SHARE = 1 / 64
+"""Largest share of the sample in one leaf: a tree has about as many leaves for any table."""
 BRANCHES = 8
 RECALL = 0.97
 BLOCK_VECTORS = 20_000
@@ -38,8 +39,8 @@ class MeansTree:
     leaf: list[int] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS, branches: int = BRANCHES, seed: int = 8) -> MeansTree:
-        random = np.random.default_rng(seed)
+    def fit(cls, vectors: np.ndarray, leaf_share: float = LEAF_SHARE, branches: int = BRANCHES, seed: int = 8) -> MeansTree:
+        random, leaf_rows = np.random.default_rng(seed), max(20, int(len(vectors) * leaf_share))
         centres, children, leaf, leaves = [vectors.mean(axis=0)], [[]], [-1], 0
         waiting = [(0, np.arange(len(vectors)))]
         while waiting:
