@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.expressions import one_of, ts_literal
 from tradebook.operators import aggregates, changes, joins, predicates
-from tradebook.plans import billing, customers, integrity, reports, stock
+from tradebook.plans import billing, buyers, customers, integrity, planning, reports, sales, stock
 from tradebook.session import new_output_dir
 from tradebook.sources.book import Book, Change, read_book, scan, table_path
 from tradebook.sources.schema import ACTIVE, CANCELLED, CUSTOMER_TYPES
@@ -76,6 +76,14 @@ def paid_not_released(spark: SparkSession, root: str) -> DataFrame:
     return reports.paid_not_released(read_book(spark, root), REPORT_FIRST_MONTH, REPORT_LAST_MONTH)
 
 
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return planning.stock_turnover(read_book(spark, root), REPORT_FIRST_MONTH, REPORT_LAST_MONTH)
+
+
+def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
+    return planning.price_change_effect(read_book(spark, root), REPORT_AS_OF)
+
+
 # ---------------------------------------------------------------------------------------------
 # Writing results. Workflows never overwrite their input: every run writes to a new folder.
 
@@ -165,6 +173,19 @@ def debit_stock(spark: SparkSession, root: str) -> DataFrame:
     return commit(spark, "debit_stock", change, {"accepted": accepted})
 
 
+def issue_invoices(spark: SparkSession, root: str) -> DataFrame:
+    book = read_book(spark, root)
+    return commit(spark, "issue_invoices", sales.issue_invoices(book, book["sale_requests"], REPORT_AS_OF))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return commit(spark, "merge_duplicate_customers", buyers.merge_duplicates(read_book(spark, root)))
+
+
+def promote_regular_customers(spark: SparkSession, root: str) -> DataFrame:
+    return commit(spark, "promote_regular_customers", buyers.promote_regulars(read_book(spark, root), REPORT_AS_OF))
+
+
 def invoice_eligibility(spark: SparkSession, root: str) -> DataFrame:
     return billing.invoice_violations(read_book(spark, root))
 

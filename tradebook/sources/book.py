@@ -16,17 +16,21 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+# Workflows write stock and amounts due in wider types than declared, so that sums always fit.
+_WIDENED = {("int", "bigint"), ("decimal(9,2)", "decimal(19,2)")}
+
+
 def scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one table under its declared schema. A column that is missing or of another type is an
-    error that names it; only an int may be stored as a bigint, as workflows write stock. Columns
-    that are not declared are not read."""
+    error that names it, but for the wider types that workflows write. Columns that are not declared
+    are not read."""
     stored = spark.read.parquet(table_path(root, table))
     types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
     for column in SCHEMAS[table].fields:
         declared, found = column.dataType.simpleString(), types.get(column.name)
         if found is None:
             raise ValueError(f"{table} has no column {column.name}")
-        if found != declared and (declared, found) != ("int", "bigint"):
+        if found != declared and (declared, found) not in _WIDENED:
             raise ValueError(f"{table}.{column.name} is stored as {found}, not as {declared}")
     return stored.select(*SCHEMAS[table].names)
 

@@ -79,9 +79,20 @@ SCHEMAS: dict[str, T.StructType] = {
         ("person", PERSON_FIELDS),
         ("company", COMPANY_FIELDS),
     ),
+    "sale_requests": _struct(("id", _L), ("customer_id", _L), ("product_id", _L), ("quantity", _I)),
+    "goods_receipts": _struct(
+        ("id", _L),
+        ("received_at", _TS),
+        ("vendor_code", _I),
+        ("quantity", _I),
+        ("product_name", _S),
+        ("certificate_number", _I),
+        ("packaging", _S),
+        ("manufacturer", _S),
+    ),
 }
 
-# The eleven tables of the book proper; registration requests are an input batch, not book state.
+# The eleven tables of the book proper; requests and receipts are input batches, not book state.
 BOOK_TABLES: tuple[str, ...] = (
     "customers",
     "persons",
