@@ -171,17 +171,19 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, rounds: int = 150,
     return model
 
 
-def train_quality_model(labelled: DataFrame, rows: int = LABELLED_ROWS) -> AdditiveModel:
-    """A model from a table of doc_id, text and quality (1 is good, 0 is bad; others are left out).
-    At most `rows` of its documents are used, chosen by the hash of doc_id."""
+def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> AdditiveModel:
+    """A model from the doc_id and text of `docs` and the doc_id and quality of `labels` (1 is good,
+    0 is bad; others are left out). At most `rows` labels are used, chosen by the hash of doc_id
+    among those whose document is there."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in chunks(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(list(measures(data, offsets)), pa.list_(pa.float64()))], ["quality", "measures"])
 
-    chosen = bounded_sample(labelled.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id", rows)
-    texts = labelled.select("doc_id", "text").join(chosen, "doc_id").select(F.col("quality").cast("int").alias("quality"), "text")
+    present = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    # The sample has at most `rows` rows, so that texts need not be shuffled to meet it.
+    texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, "doc_id", rows)), "doc_id").select("quality", "text")
     table = texts.mapInArrow(measure, "quality int, measures array<double>").toPandas()
     values = np.stack(table["measures"].to_numpy()) if len(table) else np.zeros((0, len(FEATURES)))
     return fit_additive_model(values, table["quality"].to_numpy(dtype=float))

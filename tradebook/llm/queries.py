@@ -25,8 +25,7 @@ def held_out() -> F.Column:
 
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.AdditiveModel:
     """A quality model from the labelled documents that are not held out."""
-    labels = table(spark, folder, "labels").select("doc_id", "quality")
-    return quality.train_quality_model(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out()))
+    return quality.train_quality_model(docs, table(spark, folder, "labels").where(~held_out()))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
