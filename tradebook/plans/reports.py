@@ -284,9 +284,18 @@ def _invoice_values(book: Book) -> DataFrame:
 
 def least_reliable_customers(book: Book, top_only: bool = True) -> DataFrame:
     """Customers with the most cancelled invoices, with the value of all, cancelled and unpaid
-    invoices, each invoice counted once. Unpaid excludes cancelled invoices."""
-    inv = _invoice_values(book)
+    invoices, each invoice counted once. Unpaid excludes cancelled invoices.
+
+    Who they are shows from the invoices alone, so only their lines are priced."""
     cancelled = F.col("invoice_status") == CANCELLED
+    if top_only:
+        counts = book["invoices"].groupBy("customer_id").agg(count_where(cancelled).alias("cancelled_invoices"))
+        known = counts.join(_customer_types(book), "customer_id", "left_semi")
+        top = _keep_top(known, "cancelled_invoices").select("customer_id")
+        invoices = book["invoices"].join(top, "customer_id", "left_semi")
+        lines = book["deals"].join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
+        book = book.replace(invoices=invoices, deals=lines)
+    inv = _invoice_values(book)
     unpaid = ~F.coalesce(cancelled, F.lit(False)) & F.col("payment_date").isNull()
     zero = F.lit(0).cast(MONEY_TOTAL)
     per_customer = inv.groupBy("customer_id").agg(
@@ -297,7 +306,7 @@ def least_reliable_customers(book: Book, top_only: bool = True) -> DataFrame:
         count_where(unpaid).alias("unpaid_invoices"),
         F.sum(F.when(unpaid, F.col("v")).otherwise(zero)).alias("debt"),
     )
-    result = per_customer.join(_customer_types(book), "customer_id").select(
+    return per_customer.join(_customer_types(book), "customer_id").select(
         "customer_id",
         "customer_type",
         "invoices",
@@ -307,7 +316,6 @@ def least_reliable_customers(book: Book, top_only: bool = True) -> DataFrame:
         "unpaid_invoices",
         F.col("debt").cast(MONEY_TOTAL),
     )
-    return _keep_top(result, "cancelled_invoices") if top_only else result
 
 
 def product_sales_half_year(book: Book, as_of: dt.datetime) -> DataFrame:
@@ -450,13 +458,11 @@ def paid_not_released(book: Book, first_month: dt.date, last_month: dt.date) ->
     waiting = invoices.select(
         F.col("id").alias("invoice_id"), "customer_id", start.alias("start"), end.alias("end")
     ).where(F.col("start") <= F.col("end"))
-    months = waiting.select(
-        "invoice_id",
-        "customer_id",
-        F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    # Invoices meet their value once, before they are expanded.
+    months = waiting.join(totals, "invoice_id", "left").select(
+        "customer_id", "v", F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
-    valued = months.join(totals, "invoice_id", "left")
-    return valued.groupBy("month", "customer_id").agg(
+    return months.groupBy("month", "customer_id").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.coalesce(F.sum("v"), F.lit(0)).cast(MONEY_TOTAL).alias("amount"),
     )
