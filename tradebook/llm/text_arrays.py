@@ -115,6 +115,14 @@ def shingles(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, n
     return mix(total), offsets
 
 
+def run_hashes(hashes: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` word hashes from each start on, by prefix sums, for long runs."""
+    up, down = _power_tables(len(hashes))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mix((total[start + length] - total[start]) * down[start])
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """Each document's distinct shingles, sorted; white space separates words and case is ignored."""
     words = Words(data, offsets)
