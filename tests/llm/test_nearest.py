@@ -7,6 +7,13 @@ import numpy as np
 from tradebook.llm.nearest import nearest_neighbours
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(k, [1.0 + k, 2.0]) for k in range(10)]
+    table = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id = 0").limit(1), neighbours=8).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [9, 8, 7, 6, 5, 4, 3, 2]
+
+
 def test_recall_and_odd_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(3000, 16)) + 3 * random.normal(size=(12, 16))[np.arange(3000) % 12]

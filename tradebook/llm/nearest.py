@@ -127,6 +127,17 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def without_repeats(vectors: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each row that repeats an id and a vector. Such rows always meet in one block."""
+    _, number, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(counts[number] > 1)
+    if not len(again):
+        return vectors, ids
+    kept = counts[number] == 1
+    kept[again[np.unique(np.column_stack([number[again], vectors[again]]), axis=0, return_index=True)[1]]] = True
+    return vectors[kept], ids[kept]
+
+
 def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, neighbours: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query, its own id, the ids of its best vectors in a block and their scores. Equal
     vectors get equal scores, and of these the smaller ids are kept."""
@@ -197,7 +208,7 @@ def nearest_neighbours(
         found = []
         if vectors.num_rows and wanted.num_rows:
             sought = _matrix(wanted["q"]), wanted["query_id"].to_numpy()
-            block = _matrix(vectors["v"]), vectors["vec_id"].to_numpy()
+            block = without_repeats(_matrix(vectors["v"]), vectors["vec_id"].to_numpy())
             for at in range(0, wanted.num_rows, 200):
                 found += best_of(sought[0][at : at + 200], sought[1][at : at + 200], *block, neighbours)
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
