@@ -14,6 +14,13 @@ def test_repeated_rows_count_once(spark):
     assert [r["vec_id"] for r in found] == [9, 8, 7, 6, 5, 4, 3, 2]
 
 
+def test_small_leaves_give_all_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(400, 4))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), recall=0.0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 40
+
+
 def test_recall_and_odd_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(3000, 16)) + 3 * random.normal(size=(12, 16))[np.arange(3000) % 12]

@@ -82,14 +82,16 @@ class MeansTree:
             waiting += [(child, rows[near == k]) for k, child in enumerate(self.children[node]) if (near == k).any()]
         return found
 
-    def visits(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves that a query enters, best bin first."""
+    def visits(self, query: np.ndarray, leaves: int, others: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves that a query enters, best bin first, and more until they hold `least`
+        candidates, where `others` has the number of each leaf."""
         worth = self.centres @ query
-        queue, found = [(-worth[0], 0)], []
-        while queue and len(found) < leaves:
+        queue, found, held = [(-worth[0], 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             node = heapq.heappop(queue)[1]
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += 0 if others is None else others[self.leaf[node]]
             for child in self.children[node]:
                 heapq.heappush(queue, (-worth[child], child))
         return found
@@ -183,10 +185,14 @@ def nearest_neighbours(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.visits(q, visits) for q in _matrix(batch.column(1))] if batch.num_rows else []
+            leaves = [tree.visits(q, visits, others, neighbours) for q in _matrix(batch.column(1))] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["query_id", "q", "leaves"])
 
     indexed = rows.mapInArrow(place, "vec_id long, v array<double>, leaf long").checkpoint()
+    # Ids in each leaf but one, which can be the query's own.
+    others = np.zeros(tree.leaves, np.int64)
+    for r in indexed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("ids")).collect():
+        others[r["leaf"]] = r["ids"] - 1
     asking = (
         asked.mapInArrow(walk, "query_id long, q array<double>, leaves array<long>").select("query_id", "q", F.explode("leaves").alias("leaf")).checkpoint()
     )
