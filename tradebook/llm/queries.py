@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.llm import decontamination, mixing, near_dedup, nearest, personal_data, quality, repeated_bytes, secret_scan, shared_passages, token_counts
+from tradebook.llm import decontamination, mixing, near_dedup, nearest, ngram_join, personal_data, quality, repeated_bytes, secret_scan, shared_passages, token_counts, whitening
 
 GOOD_ENOUGH = 0.3
 """Least quality score of a text that is kept."""
@@ -83,3 +83,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of each embedding whose id is divisible by 20."""
     embeddings = table(spark, folder, "embeddings")
     return nearest.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    found = whitening.whitened(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 80 % of their five-word shingles, none missed."""
+    return ngram_join.joined_documents(table(spark, folder, "documents"))
