@@ -54,7 +54,7 @@ def test_all_links_are_found(spark, size, likeness):
 def test_large_tiles_and_odd_tables(spark, monkeypatch):
     """Tiles of more documents than a task compares, a null id, repeated rows and an empty table."""
     monkeypatch.setattr(ngram_join, "TILE_ROWS", 3)
-    monkeypatch.setattr(ngram_join, "_leader_pairs", lambda sets, likeness: spark.createDataFrame([], "a long, b long"))
+    monkeypatch.setattr(ngram_join, "_leader_pairs", lambda sets: spark.createDataFrame([], "a long, b long"))
     base = [f"word{k}" for k in range(60)]
     rows = [(k, " ".join([*base[:k], "new", *base[k:]])) for k in range(30)] + [(None, "a b c d e f"), (40, "x y"), (40, "x y")]
     found = ngram_join.joined_documents(spark.createDataFrame(rows, "doc_id long, text string"))

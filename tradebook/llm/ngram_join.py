@@ -29,7 +29,9 @@ LISTED_SHINGLES = 100_000
 """Most n-grams that are put last for being common. The rest are in order of their hash: that changes
 how large tiles are, never what is found."""
 PICKS = 4
-BITMAP_BITS = (128, 8192)
+BITMAP_BITS = (128, 32_768)
+TILE_BITS = 1024
+"""Widest bitmap that goes to the tiles; pairs that it lets through are tried with the whole ones."""
 TILE_ROWS = 20_000
 """Documents of a tile that are compared in one task; a larger tile is compared block by block."""
 BROADCAST_IDS = 500_000
@@ -60,9 +62,10 @@ def bitmap(values: np.ndarray) -> bytes:
     return np.packbits(np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
-def folded(bitmaps: list[bytes]) -> np.ndarray:
-    """Bitmaps as rows of equal width: a wider one is folded, as its halves count the same members."""
-    width, rows = min(map(len, bitmaps)), []
+def folded(bitmaps: list[bytes], bits: int = BITMAP_BITS[1]) -> np.ndarray:
+    """Bitmaps as rows of equal width, that of the narrowest or `bits`: a wider one is folded, as its
+    halves count the same members."""
+    width, rows = min(bits // 8, *map(len, bitmaps)), []
     for content in bitmaps:
         row = np.frombuffer(content, np.uint8)
         while len(row) > width:
@@ -78,19 +81,9 @@ def may_be_alike(sizes: tuple[np.ndarray, np.ndarray], differing: np.ndarray, li
     return likeness[1] * overlap >= likeness[0] * (total - overlap)
 
 
-def _signatures(docs: DataFrame, size: int, likeness: tuple[int, int], common: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, a two-part hash of the set, its least values under PICKS hash functions, its
-    bitmap, and the n-grams that name its tiles."""
-    by_value = np.argsort(common)
-    known = common[by_value]
-
-    def first_few(values: np.ndarray) -> np.ndarray:
-        count = len(values) - -(-likeness[0] * len(values) // likeness[1]) + 1
-        if len(known):
-            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-            rank = np.where(known[at] == values, by_value[at] + 1, 0)
-            values = values[np.argsort(rank, kind="stable")]
-        return values[:count]
+    bitmap, and the same folded for the tiles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,38 +91,68 @@ def _signatures(docs: DataFrame, size: int, likeness: tuple[int, int], common: n
                 sets = shingle_sets(data, offsets, size)
                 whole = np.array([[np.bitwise_xor.reduce(mix(s + np.uint64(7)), initial=0), s.sum(dtype=np.uint64)] for s in sets], np.uint64)
                 least = [[(s * f).min() for f in _FACTORS] if len(s) else [] for s in sets]
-                tiles = [first_few(s) if len(s) else s for s in sets]
+                bits = [bitmap(s) if len(s) else b"" for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(whole[:, k].view(np.int64)) for k in range(2)),
                         pa.array([np.array(x, np.uint64).view(np.int64) for x in least], pa.list_(pa.int64())),
-                        pa.array([bitmap(s) if len(s) else b"" for s in sets], pa.binary()),
-                        pa.array([t.view(np.int64) for t in tiles], pa.list_(pa.int64())),
+                        pa.array(bits, pa.binary()),
+                        pa.array([folded([b], TILE_BITS)[0].tobytes() for b in bits], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "h1", "h2", "least", "bits", "tiles"],
+                    ["doc_id", "n_shingles", "h1", "h2", "least", "bits", "mark"],
                 )
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, h1 long, h2 long, least array<long>, bits binary, tiles array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n_shingles long, h1 long, h2 long, least array<long>, bits binary, mark binary")
+
+
+def _tiles(docs: DataFrame, size: int, likeness: tuple[int, int]) -> DataFrame:
+    """doc_id and tile: the first n-grams of each document, as many as may be missing from a set that is
+    alike enough, and one more."""
+    common = common_shingles(docs, size)
+    by_value = np.argsort(common)
+    known = common[by_value]
+
+    def first_few(values: np.ndarray) -> np.ndarray:
+        count = len(values) - -(-likeness[0] * len(values) // likeness[1]) + 1
+        if len(known) and len(values):
+            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            rank = np.where(known[at] == values, by_value[at] + 1, 0)
+            values = values[np.argsort(rank, kind="stable")]
+        return values[:count].view(np.int64)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in chunks(batch, "text"):
+                tiles = [first_few(s) for s in shingle_sets(data, offsets, size)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tiles, pa.list_(pa.int64()))], ["doc_id", "tiles"])
+
+    return docs.mapInArrow(place, "doc_id long, tiles array<long>").select("doc_id", F.explode("tiles").alias("tile"))
+
+
+def _leader_pairs(sets: DataFrame) -> DataFrame:
+    """Each set with the smallest id that shares one of its least values."""
+    picked = sets.select("doc_id", F.posexplode("least").alias("pick", "value"))
+    leaders = picked.groupBy("pick", "value").agg(F.min("doc_id").alias("leader"), F.count("*").alias("held")).where("held > 1")
+    return picked.join(leaders, ["pick", "value"]).where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
 
 
-def _leader_pairs(sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
-    """Each set with the smallest id that shares one of its least values, if they may be alike."""
-    picked = sets.select("doc_id", "n_shingles", "bits", F.posexplode("least").alias("pick", "value"))
-    leaders = picked.groupBy("pick", "value").agg(F.min_by(F.struct("doc_id", "n_shingles", "bits"), "doc_id").alias("leader"), F.count("*").alias("held"))
-    pairs = picked.join(leaders.where("held > 1"), ["pick", "value"]).where("doc_id != leader.doc_id")
-    columns = pairs.select("doc_id", "n_shingles", "bits", *[F.col(f"leader.{c}").alias(f"leader_{c}") for c in ("doc_id", "n_shingles", "bits")])
+def _within_bound(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
+    """Those pairs whose bitmaps leave it open that they are alike enough."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, sizes, bits, b, others, theirs = batch.columns
+                a, b, sizes, others, bits, theirs = batch.columns
                 differing = np.array([_BIT_COUNT[np.bitwise_xor(*folded(list(x)))].sum(dtype=np.int64) for x in zip(bits.to_pylist(), theirs.to_pylist())])
                 kept = pa.array(may_be_alike((sizes.to_numpy(), others.to_numpy()), differing, likeness))
                 yield pa.RecordBatch.from_arrays([a.filter(kept), b.filter(kept)], ["a", "b"])
 
-    return columns.mapInArrow(bound, "a long, b long").distinct()
+    own, other = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    ratio = likeness[1] * F.least("n_a", "n_b") >= likeness[0] * F.greatest("n_a", "n_b")
+    joined = pairs.join(own, "a").join(other, "b").where(ratio)
+    return joined.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(bound, "a long, b long")
 
 
 def tile_pairs(tile: np.ndarray, group: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], likeness: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +183,15 @@ def tile_pairs(tile: np.ndarray, group: np.ndarray, ids: np.ndarray, sizes: np.n
     return np.minimum(a, b), np.maximum(a, b)
 
 
-def _tiled_pairs(sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
+def _tiled_pairs(tiles: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
     """Pairs of sets in different groups that meet in a tile and may be alike."""
     partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A band is a trifle wider than likeness allows, so partners are in the same band or the next one.
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(-np.log(likeness[0] / likeness[1]) * (1 + 1e-9)))
-    placed = sets.select("doc_id", "group", F.explode("tiles").alias("tile")).repartition(partitions, "tile")
-    shared = placed.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("tile")
-    met = placed.join(shared, "tile").join(sets.select("doc_id", "n_shingles", "bits", band.alias("band")), "doc_id")
+    placed = tiles.where("doc_id is not null and tile is not null").repartition(partitions, "tile")
+    # Most n-grams are found in one document only, and meet nothing.
+    shared = placed.groupBy("tile").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("tile")
+    met = placed.join(shared, "tile").join(sets.select("doc_id", "group", "n_shingles", "mark", band.alias("band")), "doc_id")
     banded = met.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), F.min("group").alias("low"), F.max("group").alias("high"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -175,13 +199,13 @@ def _tiled_pairs(sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
         banded.join(blocks.where("low != high"), ["tile", "band"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("tile", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "group", "doc_id", "n_shingles", "bits")
+        .select(F.xxhash64("tile", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "group", "doc_id", "n_shingles", "mark")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
             tile, group, ids, sizes = (rows[k].to_numpy() for k in range(4))
-            found = tile_pairs(tile, group, ids, sizes, rows["bits"].to_pylist(), likeness)
+            found = tile_pairs(tile, group, ids, sizes, rows["mark"].to_pylist(), likeness)
             a, b = np.unique(np.column_stack(found), axis=0).T
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -207,7 +231,7 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame, size: int, likeness: tuple[i
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     few = pairs.count() * 2 <= BROADCAST_IDS
-    needed = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    needed = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
     first = needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text"))
     second = needed.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
 
@@ -235,13 +259,14 @@ def joined_documents(docs: DataFrame, shingle_words: int = 5, likeness: tuple[in
     """
     work_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = _signatures(texts, shingle_words, likeness, common_shingles(texts, shingle_words)).checkpoint()
-    one = signed.where("n_shingles > 0 and doc_id is not null").groupBy("h1", "h2", "n_shingles").agg(F.min_by(F.struct("doc_id", "least", "bits", "tiles"), "doc_id").alias("one"))
+    signed = _signatures(texts, shingle_words).checkpoint()
+    one = signed.where("n_shingles > 0 and doc_id is not null").groupBy("h1", "h2", "n_shingles").agg(F.min_by(F.struct("doc_id", "least", "bits", "mark"), "doc_id").alias("one"))
     sets = one.select("h1", "h2", "n_shingles", "one.*").checkpoint()
-    near = alike_pairs(_leader_pairs(sets, likeness), texts, shingle_words, likeness).checkpoint()
+    near = alike_pairs(_within_bound(_leader_pairs(sets), sets, likeness), texts, shingle_words, likeness).checkpoint()
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("root").alias("group"))
     grouped = sets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    far = alike_pairs(_tiled_pairs(grouped, likeness), texts, shingle_words, likeness)
+    met = _tiled_pairs(_tiles(texts, shingle_words, likeness), grouped, likeness)
+    far = alike_pairs(_within_bound(met, sets, likeness), texts, shingle_words, likeness)
     roots = connected_components(near.unionByName(far)).select(F.col("node").alias("doc_id"), "root")
     found = sets.join(roots, "doc_id", "left").select("h1", "h2", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
