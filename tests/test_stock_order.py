@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tradebook.operators import stock_order
 from tradebook.operators.ranking import assign_ids_above, consecutive_rank
 from tradebook.operators.stock_order import greedy_take, running_sum
 
@@ -73,6 +74,21 @@ def test_walk_of_a_million_demands(spark):
         remaining -= wanted * taken
 
 
+@pytest.mark.parametrize(("corrections", "most"), [(0, 13), (40, 16)])
+def test_walks_depend_on_the_stock_only(spark, monkeypatch, corrections, most):
+    """Two products over 300 ranges: no more ranges are walked beforehand than the stock has digits."""
+    draw = random.Random(11)
+    rows = [(1 + k % 2, k, k, draw.choice([1, 2, 3, 5, 90, 700, 2500])) for k in range(6000)]
+    for k in draw.sample(range(6000), corrections):
+        rows[k] = (*rows[k][:3], -draw.randint(1, 9))
+    stock, walked, walk = {1: 8000, 2: 3000}, [], stock_order._walk_ranges
+    monkeypatch.setattr(stock_order, "_walk_ranges", lambda own, order, stocks: walked.append(len(stocks)) or walk(own, order, stocks))
+    stock_df = spark.createDataFrame(list(stock.items()), "product_id long, stock long")
+    result = greedy_take(spark.createDataFrame(rows, DEMANDS), stock_df, ["day", "invoice_id"], 300).collect()
+    assert {(r["product_id"], r["day"], r["invoice_id"]): r["taken"] for r in result} == walk_by_hand(rows, stock)
+    assert 1 <= len(walked) <= most
+
+
 def test_running_sum_with_hot_key(spark):
     rows, _ = random_demands(3)
     df = spark.createDataFrame(rows, DEMANDS)

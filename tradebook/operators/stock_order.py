@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from tradebook.session import new_output_dir, work_dir
 
 _LOCAL_BITS = 33
+LOW_STOCK = 64
+"""Stocks below this are followed one by one through a range that has negative demands."""
 
 
 def running_sum(
@@ -88,10 +90,8 @@ def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str], partitio
     compared and leaves `taken` NULL; demands of products without a stock row are left out.
 
     Demands are written in ranges of (product, order), each walked by one task. Only a product that
-    runs on from one range into the next has to hand over what remains of its stock. Three sums say
-    what a range leaves if all or none of its demands are taken; the others are walked once
-    beforehand, one after another. So the steps are bounded by the number of ranges, whatever the
-    number of demands.
+    runs on from one range into the next has to hand over what remains of its stock, which
+    `_handed_over` finds in a number of steps that depends on the size of the stock alone.
     """
     spark = demands.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -123,39 +123,100 @@ def greedy_take(demands: DataFrame, stock: DataFrame, order: list[str], partitio
     return ranged.repartition(n, "_part").sortWithinPartitions("_part", *keys).mapInPandas(walk, schema)
 
 
+def _summary(demands: np.ndarray) -> dict:
+    """What a range does to any stock, as far as sums can tell.
+
+    `all` and `peak` are the sum of its demands and their largest running sum. For stock from 2^k up to
+    2^(k+1), smaller demands fit and larger ones do not: `taken`, `most` and `least` are the sum and the
+    extremes of the running sum of those below 2^k, and `tight` is the smallest stock for which a demand
+    of the stock's own size class fits after them. Where demands are negative (corrections), `low` has
+    what every stock below LOW_STOCK comes to.
+    """
+    demands = demands[~np.isnan(demands)]
+    running = np.cumsum(demands)
+    found = {"all": demands.sum(), "peak": running.max(initial=0), "floor": demands.min(initial=np.inf), "classes": [], "low": []}
+    for k in range(int(max(found["peak"], 1)).bit_length()):
+        small, middle = demands < 2**k, (demands >= 2**k) & (demands < 2 ** (k + 1))
+        sums = np.cumsum(np.where(small, demands, 0))
+        found["classes"].append([sums[-1] if len(sums) else 0, sums.max(initial=0), sums.min(initial=0), (demands + sums)[middle].min(initial=np.inf)])
+    if found["floor"] < 0:
+        stock = np.arange(LOW_STOCK, dtype=float)
+        for demand in demands:
+            stock -= demand * (demand <= stock)
+        found["low"] = stock.tolist()
+    return found
+
+
+def _left(summary: dict, stock: float) -> float | None:
+    """What remains of a stock after a range, or None if only a walk can tell."""
+    if stock != stock or summary["floor"] > stock:
+        return stock
+    if summary["peak"] <= stock:
+        return stock - summary["all"]
+    if 0 <= stock < len(summary["low"]):
+        return summary["low"][int(stock)]
+    k = int(stock).bit_length() - 1
+    if k >= 0:
+        taken, most, least, tight = summary["classes"][k]
+        if stock - most >= 2**k and stock - least < 2 ** (k + 1) and stock < tight:
+            return stock - taken
+    return None
+
+
 def _handed_over(ranged: DataFrame, order: list[str]) -> dict[tuple[int, int], float]:
-    """What remains of a product's stock where a range (part) goes on with it."""
+    """What remains of a product's stock where a range (part) goes on with it.
+
+    Ranges are summed up once, all at the same time. Then every product passes range after range by
+    those sums, up to one that must be walked; these ranges, one for each product, are walked together
+    in one job. Each walk leaves less than half of the stock's size class, so there are no more of them
+    than the largest stock has binary digits, however many ranges a product fills. (Negative demands
+    can add some: they raise the stock again.)
+    """
     edges = ranged.groupBy("_part").agg(F.min("product_id"), F.max("product_id")).orderBy("_part").collect()
     onward = {a[0]: a[2] for a, b in zip(edges, edges[1:]) if a[2] == b[1]}
     if not onward:
         return {}
+    following = {a[0]: b[0] for a, b in zip(edges, edges[1:])}
     pairs = ranged.sparkSession.createDataFrame(list(onward.items()), "_part int, product_id long")
-    # A range's rows of one product: bounded by the range.
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.join(F.broadcast(pairs), ["_part", "product_id"]).withColumn("_run", F.sum("demand").over(so_far))
-    sums = summed.groupBy("_part").agg(F.sum("demand").alias("all"), F.max("_run").alias("peak"), F.min("demand").alias("least"), F.first("_stock").alias("stock"))
-    ends = {r["_part"]: r for r in sums.collect()}
+    own = ranged.join(F.broadcast(pairs), ["_part", "product_id"])  # one row for each range at most
+
+    def sum_up(rows: pd.DataFrame) -> pd.DataFrame:
+        found = _summary(_numbers(rows.sort_values(order)["demand"]))
+        return pd.DataFrame([{"_part": rows["_part"].iloc[0], "stock": _numbers(rows["_stock"])[0], **found}])
+
+    schema = "_part int, stock double, all double, peak double, floor double, classes array<array<double>>, low array<double>"
+    summaries = {r["_part"]: r.asDict() for r in own.groupBy("_part").applyInPandas(sum_up, schema).collect()}
     handed: dict[tuple[int, int], float] = {}
-    following = {a[0]: b[0] for a, b in zip(edges, edges[1:])}
-    for part, product in sorted(onward.items()):
-        end = ends[part]
-        start = handed.get((part, product), np.nan if end["stock"] is None else float(end["stock"]))
-        if start != start or end["all"] is None or end["least"] > start:
-            remaining = start
-        elif end["peak"] <= start:
-            remaining = start - end["all"]
-        else:
-            own = ranged.where((F.col("_part") == part) & (F.col("product_id") == product)).select(*order, "demand")
-            remaining = own.coalesce(1).sortWithinPartitions(*order).mapInPandas(_walk_on(start), "remaining double").first()[0]
-        handed[(following[part], product)] = remaining
+    # Where each product stands: the next range to pass, and the stock before it.
+    standing = {product: (part, _stock(summaries[part])) for part, product in sorted(onward.items(), reverse=True)}
+    while standing:
+        walks = {}
+        for product, (part, stock) in standing.items():
+            while onward.get(part) == product:
+                left = _left(summaries[part], stock)
+                if left is None:
+                    walks[part] = stock
+                    break
+                part, stock = following[part], left
+                handed[part, product] = stock
+        left = _walk_ranges(own, order, walks) if walks else {}
+        standing = {}
+        for part, stock in left.items():
+            handed[following[part], onward[part]] = stock
+            standing[onward[part]] = (following[part], stock)
     return handed
 
 
-def _walk_on(start: float):
-    def walk(batches):
-        remaining = start
-        for batch in batches:
-            _, remaining = _take(_numbers(batch["demand"]).tolist(), remaining)
-        yield pd.DataFrame({"remaining": [remaining]})
+def _stock(summary: dict) -> float:
+    return np.nan if summary["stock"] is None else summary["stock"]
+
+
+def _walk_ranges(own: DataFrame, order: list[str], stocks: dict[int, float]) -> dict[int, float]:
+    """What remains after each of the given ranges, walked side by side."""
+
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        part = int(rows["_part"].iloc[0])
+        return pd.DataFrame({"_part": [part], "left": [_take(_numbers(rows.sort_values(order)["demand"]).tolist(), stocks[part])[1]]})
 
-    return walk
+    chosen = own.where(F.col("_part").isin(list(stocks)))
+    return {r["_part"]: r["left"] for r in chosen.groupBy("_part").applyInPandas(walk, "_part int, left double").collect()}
