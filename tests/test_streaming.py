@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.seed import book_of, dated
 from tradebook.sources.book import read_book
+from tradebook.streaming import stock_stream
 from tradebook.streaming.stock_stream import settle_stream, stock_levels
 
 
@@ -40,6 +43,7 @@ def test_stock_levels_split_and_restart(spark, small):
     got = {r["product_id"]: (r["demand"], r["stock_left"]) for r in result.collect()}
     assert got == expected_levels(book)
     assert all(r["oversold"] == (r["stock_left"] < 0) for r in result.collect())
+    assert result.count() == len(got)  # one stored row for each product, after five batches
 
 
 def test_settlement_follows_arrival(spark):
@@ -57,3 +61,36 @@ def test_settlement_follows_arrival(spark):
     assert {(r["invoice_id"], r["outcome"], r["batch"]) for r in both.collect()} == {(4, "deleted", 0), (2, "settled", 1)}
     stock = spark.read.parquet(f"{out}/batches/1-*/stock.parquet").collect()
     assert [(r["product_id"], r["storage_quantity"]) for r in stock] == [(2, 4)]
+
+
+def test_settlement_reads_a_snapshot_and_few_changes(spark, monkeypatch):
+    """Nine batches of one document each, in the order of the invoices, with a failure between a
+    snapshot and its commit: the outcome is that of settling all at once, and no batch reads more
+    than three folders."""
+    monkeypatch.setattr(stock_stream, "SNAPSHOT_EVERY", 2)
+    day = dt.datetime
+    invoices = [(k, 11, k, 1, day(2016, 1, k), None, None, "active") for k in range(1, 10)]
+    documents = [(k, "cash", day(2016, 7, 1), 20) for k in range(1, 10)]
+    # Ten spades for demands of four, three, four, three, ...
+    lines = [(k, k, 1, 4 - (k + 1) % 2) for k in range(1, 10)]
+    book = book_of(spark, invoices=invoices, payment_documents=[(i, t, d, Decimal(a)) for i, t, d, a in documents], deals=lines)
+    folder, out = tempfile.mkdtemp(prefix="documents-"), tempfile.mkdtemp(prefix="settlement-")
+    read, commit = [], stock_stream._commit
+
+    def failing(spark, out, batch_id, folders):
+        if batch_id == 5 and not read.count("failed"):
+            read.append("failed")
+            raise OSError("lost just before the commit")
+        read.append(len(folders))
+        commit(spark, out, batch_id, folders)
+
+    monkeypatch.setattr(stock_stream, "_commit", failing)
+    for k in range(1, 10):
+        book["payment_documents"].where(F.col("id") == k).coalesce(1).write.mode("append").parquet(folder)
+        try:
+            found = settle_stream(spark, folder, book, out)
+        except StreamingQueryException:
+            found = settle_stream(spark, folder, book, out)
+    assert read.count("failed") == 1 and max(n for n in read if n != "failed") <= 2
+    expected = {1: "settled", 2: "settled", 3: "deleted", 4: "settled"} | dict.fromkeys(range(5, 10), "deleted")
+    assert sorted((r["invoice_id"], r["outcome"]) for r in found.collect()) == sorted(expected.items())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradebook.functions.expressions import one_of, ts_literal
 from tradebook.operators import aggregates, changes, joins, predicates
 from tradebook.plans import billing, buyers, customers, integrity, planning, reports, sales, stock
-from tradebook.session import new_output_dir
+from tradebook.session import new_output_dir, work_dir
 from tradebook.sources.book import Book, Change, read_book, scan, table_path
 from tradebook.sources.schema import ACTIVE, CANCELLED, CUSTOMER_TYPES
 from tradebook.streaming import stock_stream
@@ -245,7 +245,8 @@ def identity_assign(spark: SparkSession, root: str) -> DataFrame:
 def bulk_append(spark: SparkSession, root: str) -> DataFrame:
     book = read_book(spark, root)
     change = customers.append_persons(book, _requests(book))
-    outcome = change.outcome.cache()
+    work_dir(spark)
+    outcome = change.outcome.checkpoint()
     if not outcome.first()["accepted"]:
         change = Change(change.book, outcome, ())
     return commit(spark, "bulk_append", Change(change.book, outcome, change.changed))

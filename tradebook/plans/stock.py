@@ -13,6 +13,7 @@ from tradebook.operators.changes import update_from
 from tradebook.operators.ranking import assign_ids_above
 from tradebook.operators.relations import line_products
 from tradebook.operators.stock_order import running_sum
+from tradebook.session import work_dir
 from tradebook.sources.book import Book, Change
 from tradebook.sources.schema import ACTIVE, SCHEMAS
 
@@ -28,7 +29,9 @@ def debit_lines(book: Book, lines: DataFrame) -> Change:
     went in, as a one-row table written next to it.
     """
     batch = Book(book.spark, None, {**{k: book[k] for k in ("products", "products_in_price_lists")}, "deals": lines})
-    demand = line_products(batch).groupBy("product_id").agg(F.sum("quantity").cast(LONG).alias("demand"))
+    work_dir(book.spark)
+    # One row for each product, written once: the test for acceptance, the outcome and stock all need it.
+    demand = line_products(batch).groupBy("product_id").agg(F.sum("quantity").cast(LONG).alias("demand")).checkpoint()
     products = book["products"]
     joined = products.join(demand, products["id"] == demand["product_id"], "left")
     outcome = joined.where(F.col("demand").isNotNull()).select(
