@@ -3,12 +3,13 @@
 Assigned secrets, access keys and hexadecimal strings are first found by their formats. Every other
 long run of letters, digits and signs is then scored by two character Markov models, one of random
 strings and one of ordinary identifiers and words: a run is a secret if the first explains it better
-by a wide margin. Both are trained from labelled samples.
+by a wide margin. Both are trained from labelled samples, which one pass over the texts gathers.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,18 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm.spans import Span, bounded_sample, in_order, matches, sha256, without_overlap, written
+from tradebook.session import work_dir
 
 KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 4000
 """Most labelled strings of each class that the models are trained from."""
 LEAST_LENGTH = 16
-MARGIN = 12.0
-"""Least log-likelihood ratio of a secret, in nats: random strings must explain it 160,000 times better."""
+MARGIN = 25.0
+"""Least log-likelihood ratio of a secret, in nats. Random strings of 16 letters and digits reach 50 on
+average and 35 nearly always; names in a language that the models have not seen stay below 25."""
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_UUID = re.compile("[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+_WORDS = re.compile(r"[A-Za-z]{2,12}")
 
 
 def formatted(text: str) -> list[Span]:
@@ -84,22 +89,51 @@ class RandomnessModel:
         return np.add.reduceat(np.append(steps, 0), starts)
 
 
+def identifier(words: list[str], draw: int) -> str:
+    """An ordinary name made of words, as programs, paths and logs have them; `draw` picks its form."""
+    form, number, low = draw % 8, draw // 8 % 1000, [w.lower() for w in words]
+    if form == 0:
+        return low[0] + "".join(w.capitalize() for w in low[1:]) + str(number % 10)
+    if form == 1:
+        return "".join(w.capitalize() for w in low)
+    if form == 2:
+        return low[0].upper()[:4] + "".join(w.capitalize() for w in low[1:-1]) + f"V{number % 10}" + low[-1].capitalize()
+    if form == 3:
+        return "_".join(low) + f"_{number}"
+    if form == 4:
+        return "-".join(low)
+    if form == 5:
+        return "/".join(low) + "/" + low[0].capitalize() + low[-1].capitalize()
+    if form == 6:
+        return f"20{number % 40:02}-{number % 12 + 1:02}-{number % 28 + 1:02}T{number % 24:02}-{number % 60:02}-{draw % 60:02}"
+    return f"{low[0]}-{low[-1]}-{number}-20{number % 40:02}{number % 12 + 1:02}{number % 28 + 1:02}"
+
+
 def labelled_samples(docs: DataFrame, rows: int = SAMPLE_ROWS, text: str = "text") -> DataFrame:
-    """A labelled table (value, secret) from a corpus: strings that keep to a secret's format, and
-    long words of letters, at most `rows` different ones of each, chosen by hash."""
+    """A labelled table (value, secret) from a corpus: strings that keep to a secret's format, and as
+    ordinary ones long words and names made of neighbouring words. It has at most `rows` different
+    strings of each class, those of smallest checksum; the texts are read once, and the table written."""
+    work_dir(docs.sparkSession)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[bool, set[str]] = {True: set(), False: set()}
         for batch in batches:
-            secret, plain = set(), set()
             for value in batch.column(0):
                 content = value.as_py() or ""
-                secret.update(content[a:b] if kind != "assign" else _ASSIGN.match(content, a)[1] for a, b, kind in formatted(content))
-                plain.update(x for x in _RUN.findall(content) if x.isalpha())
-            values = [*sorted(secret), *sorted(plain)]
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array([x in secret for x in values], pa.bool_())], ["value", "secret"])
-
-    found = docs.select(text).mapInArrow(label, "value string, secret boolean").distinct()
-    return bounded_sample(found.where("secret"), "value", rows).unionByName(bounded_sample(found.where("not secret"), "value", rows))
+                found[True].update(content[a:b] if kind != "assign" else _ASSIGN.match(content, a)[1] for a, b, kind in formatted(content))
+                found[False].update(x for x in _RUN.findall(content) if x.isalpha())
+                draw = zlib.crc32(content.encode())
+                words = _WORDS.findall(content, draw % max(len(content) - 60, 1))[1:5]
+                if len(words) == 4:
+                    found[False].add(identifier(words, draw))
+            for flag, values in found.items():
+                found[flag] = set(sorted(values, key=lambda x: (zlib.crc32(x.encode()), x))[:rows]) if len(values) > 2 * rows else values
+        for flag, values in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string()), pa.array([flag] * len(values), pa.bool_())], ["value", "secret"])
+
+    gathered = docs.select(text).mapInArrow(label, "value string, secret boolean").distinct().checkpoint()
+    least = [gathered.where(F.col("secret") == flag).orderBy(F.crc32("value"), "value").limit(rows) for flag in (True, False)]
+    return least[0].unionByName(least[1])
 
 
 def train_models(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> RandomnessModel:
@@ -111,9 +145,9 @@ def train_models(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> RandomnessMode
 
 def all_spans(texts: list[str], model: RandomnessModel) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans by format and all spans: a run that looks random is added if it
-    meets none of the former."""
+    meets none of the former and is no UUID, which names things and opens none."""
     base = [formatted(t) for t in texts]
-    runs = [(n, m.start(), m[0]) for n, t in enumerate(texts) for m in _RUN.finditer(t)]
+    runs = [(n, m.start(), m[0]) for n, t in enumerate(texts) for m in _RUN.finditer(t) if not _UUID.fullmatch(m[0])]
     scores = model.scores([r[2] for r in runs])
     more: list[list[Span]] = [[] for _ in texts]
     for k in np.flatnonzero(scores >= MARGIN):
