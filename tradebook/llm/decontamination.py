@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, with built-in functions only.
 
 Each benchmark item becomes the set of its word windows. The windows of every document are looked up
-in that set, which is broadcast when its size has been found small, and joined by a shuffle when it
-has not. Windows meet by a 64-bit hash, and a hit is then confirmed by a second, independent one.
+in that set by one 64-bit hash, and a hit is confirmed by comparing the words. The set is broadcast when
+its size has been found small. When it has not, a bitmap of its hashes is broadcast instead, and only
+windows that it lets through are shuffled to meet the set.
 """
 
 from __future__ import annotations
@@ -13,40 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-BROADCAST_WINDOWS = 500_000
-"""Most benchmark windows that are broadcast: some 30 MB."""
+BROADCAST_WINDOWS = 300_000
+"""Most benchmark windows that are broadcast: some 40 MB."""
+FILTER_BITS = 1 << 26
+"""Size of the bitmap for larger benchmarks: 8 MB. Five million windows fill a fourteenth of it."""
 
 # Everything in ASCII but digits and small letters; other characters are parts of words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def item_words(text: Column) -> Column:
-    """The words of a text in small letters (A-Z only); none for a null."""
-    return F.coalesce(F.array_remove(F.split(_lower(text), f"{_BETWEEN}+"), ""), F.array().cast("array<string>"))
+def plain_words(text: Column) -> Column:
+    """The words of a text in small letters (A-Z only), with one space between them."""
+    low = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.trim(F.regexp_replace(low, f"{_BETWEEN}++", " "))
 
 
 def _windows(words: Column, length: int) -> Column:
-    """(start, length, hash, check) of each run of `length` words."""
-
-    def window(start: Column) -> Column:
-        run = F.slice(words, start, length)
-        return F.struct(start.alias("start"), F.lit(length).alias("length"), F.xxhash64(run).alias("hash"), F.hash(run).alias("check"))
-
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - (length - 1)))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), window)
+    """Each run of `length` words, in order. The pattern passes one word and looks ahead to the others."""
+    return F.regexp_extract_all(words, F.lit(f"(?=((?:[^ ]++ ){{{length - 1}}}[^ ]++))[^ ]++ ?"), F.lit(1))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS, id_column: str = "item_id", text: str = "text") -> DataFrame:
-    """item_id (as a string), length, hash and check of every window of the items; an item of fewer
+    """item_id (as a string), length, window and hash of every window of the items; an item of fewer
     words than a window, but not none, is one window."""
-    items = benchmark.select(F.col(id_column).cast("string").alias("item_id"), item_words(F.col(text)).alias("words")).where("size(words) > 0")
-    whole = F.array(F.struct(F.lit(1).alias("start"), F.size("words").alias("length"), F.xxhash64("words").alias("hash"), F.hash("words").alias("check")))
-    windows = F.when(F.size("words") < window_words, whole).otherwise(_windows(F.col("words"), window_words))
-    return items.select("item_id", F.explode(windows).alias("w")).select("item_id", "w.length", "w.hash", "w.check").distinct()
+    items = benchmark.select(F.col(id_column).cast("string").alias("item_id"), plain_words(F.col(text)).alias("words")).where("words != ''")
+    count = F.size(F.split("words", " "))
+    windows = F.when(count < window_words, F.array("words")).otherwise(_windows(F.col("words"), window_words))
+    found = items.select("item_id", F.least(count, F.lit(window_words)).alias("length"), F.explode(windows).alias("window"))
+    return found.withColumn("hash", F.xxhash64("window")).distinct()
+
+
+def _may_be_known(known: DataFrame) -> Column:
+    """Whether a hash may belong to one of the windows: its bit is set in a bitmap, made by one query
+    and sent along as a value."""
+    place, bit = F.pmod("hash", F.lit(FILTER_BITS)), F.lit(1).cast("long")
+    filled = known.groupBy(F.shiftright(place, 6).alias("k")).agg(F.bit_or(F.call_function("shiftleft", bit, (place % 64).cast("int"))).alias("bits"))
+    every = known.sparkSession.range(FILTER_BITS // 64).withColumnRenamed("id", "k").join(filled, "k", "left")
+    bitmap = every.agg(F.array_sort(F.collect_list(F.struct("k", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all")).select(F.col("all.bits")).scalar()
+    word = F.get(bitmap, F.shiftright(place, 6).cast("int"))
+    return F.call_function("shiftright", word, (place % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
 
 
 def contaminated_words(
@@ -64,13 +71,16 @@ def contaminated_words(
         lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
     finally:
         known.unpersist()
-    # At most `window_words` different lengths.
-    words = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), item_words(F.col(text)).alias("words"))
-    found = F.concat(*[_windows(F.col("words"), n) for n in lengths or [window_words]])
-    windows = words.select("doc_id", F.explode(found).alias("w")).select("doc_id", "w.*")
-    hits = windows.join(F.broadcast(known) if small else known, ["hash", "check", "length"])
+    words = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), plain_words(F.col(text)).alias("words"))
+    # At most `window_words` different lengths; nearly all windows are of the full one.
+    parts = [words.select("doc_id", F.lit(n).alias("length"), F.posexplode(_windows(F.col("words"), n)).alias("start", "found")) for n in lengths or [window_words]]
+    windows = parts[0]
+    for part in parts[1:]:
+        windows = windows.unionByName(part)
+    windows = windows.withColumn("hash", F.xxhash64("found"))
+    hits = (windows if small else windows.where(_may_be_known(known))).join(F.broadcast(known) if small else known, ["hash", "length"]).where("found = window")
     return hits.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items")
+        F.array_sort(F.collect_set(F.struct((F.col("start") + 1).alias("start"), "length"))).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items")
     )
 
 
@@ -90,7 +100,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     (items with a window in the document), items_sha256 (of their ids, sorted as strings and joined
     by commas) and contaminated (n_hit > 0)."""
     hits = contaminated_words(docs, benchmark, window_words, id_column, text)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.size(item_words(F.col(text))).cast("long").alias("n_words"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.regexp_count(F.col(text), F.lit(_ANY_WORD)), F.lit(0)).cast("long").alias("n_words"))
     n_hit = F.coalesce(_covered(F.col("spans")).cast("long"), F.lit(0).cast("long"))
     return rows.join(hits, "doc_id", "left").select(
         "doc_id",
@@ -109,7 +119,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with the words of benchmark windows, and what stands before each, cut out of `text`."""
+    """`docs` with the words of benchmark windows, and what stands before each, cut out of `text`. Null
+    texts stay null; an empty table stays empty."""
     hits = contaminated_words(docs, benchmark, window_words, id_column, text).select(F.col("doc_id").alias(id_column), F.col("spans").alias("_spans"))
     pieces = F.regexp_extract_all(F.col(text), F.lit(r"(?:[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|[\x00-\x7F]++)"), F.lit(0))
     kept = F.filter(pieces, lambda piece, k: ~F.exists("_spans", lambda s: (s["start"] <= k + 1) & (k + 1 < s["start"] + s["length"])))
