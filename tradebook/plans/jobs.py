@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.expressions import one_of, ts_literal
 from tradebook.operators import aggregates, changes, joins, predicates
-from tradebook.plans import billing, buyers, customers, integrity, planning, reports, sales, stock
+from tradebook.plans import billing, buyers, buying, corrections, customers, integrity, month_end, planning, reports, sales, stock
 from tradebook.session import new_output_dir, work_dir
 from tradebook.sources.book import Book, Change, read_book, scan, table_path
 from tradebook.sources.schema import ACTIVE, CANCELLED, CUSTOMER_TYPES
@@ -84,6 +84,18 @@ def price_change_effect(spark: SparkSession, root: str) -> DataFrame:
     return planning.price_change_effect(read_book(spark, root), REPORT_AS_OF)
 
 
+def out_of_stock_periods(spark: SparkSession, root: str) -> DataFrame:
+    return planning.out_of_stock_periods(read_book(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return buying.customer_retention(read_book(spark, root), REPORT_AS_OF.date())
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return buying.bought_together(read_book(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Writing results. Workflows never overwrite their input: every run writes to a new folder.
 
@@ -186,6 +198,20 @@ def promote_regular_customers(spark: SparkSession, root: str) -> DataFrame:
     return commit(spark, "promote_regular_customers", buyers.promote_regulars(read_book(spark, root), REPORT_AS_OF))
 
 
+def close_month(spark: SparkSession, root: str) -> DataFrame:
+    change, waiting = month_end.close_month(read_book(spark, root), REPORT_AS_OF)
+    return commit(spark, "close_month", change, {"waiting_customers": waiting})
+
+
+def allocate_payments(spark: SparkSession, root: str) -> DataFrame:
+    return month_end.allocate_payments(read_book(spark, root))
+
+
+def correct_prices(spark: SparkSession, root: str) -> DataFrame:
+    change, differences = corrections.correct_prices(read_book(spark, root))
+    return commit(spark, "correct_prices", change, {"invoice_differences": differences})
+
+
 def invoice_eligibility(spark: SparkSession, root: str) -> DataFrame:
     return billing.invoice_violations(read_book(spark, root))
 

@@ -1,4 +1,5 @@
-"""Reports for planning: how fast stock turns over, and what a change of prices did to sales."""
+"""Reports for planning: how fast stock turns over, when it ran out, and what a change of prices did to
+sales."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tradebook.functions.expressions import as_timestamp, date_literal, money_mean
 from tradebook.operators.ranking import consecutive_rank
 from tradebook.operators.relations import entries, line_products
+from tradebook.operators.stock_order import running_sum
 from tradebook.sources.book import Book
 from tradebook.sources.schema import ACTIVE
 
@@ -138,3 +140,35 @@ def price_change_effect(book: Book, as_of: dt.datetime, months: int = 6) -> Data
             F.coalesce("after", F.lit(0)).cast(LONG).alias("units_after"),
         )
     )
+
+
+def out_of_stock_periods(book: Book) -> DataFrame:
+    """Every period in which a product had nothing in stock: from the movement that emptied it to the one
+    that filled it again, with the lowest level (below zero, the book lacks a delivery) and the units
+    that buyers paid for meanwhile.
+
+    Movements and payments are put on one time line for each product. Stock after a movement is the
+    stored stock less what changed later, and the movements with goods in stock, counted so far, number
+    the periods between them: two prefix sums, so a product that moves all the time is spread over tasks.
+    """
+    holders = book["products"].where("vendor_code IS NOT NULL").groupBy("vendor_code").agg(F.min("id").alias("product_id"))
+    none = F.lit(0).cast(LONG)
+    received = book["goods_receipts"].where("received_at IS NOT NULL").join(holders, "vendor_code").select(
+        "product_id", F.col("received_at").alias("at"), F.col("quantity").cast(LONG).alias("gained"), F.lit(1).alias("moves"), none.alias("sold")
+    )
+    lines = line_products(book).join(book["invoices"].select(F.col("id").alias("invoice_id"), "export_time", "payment_date", "invoice_status"), "invoice_id")
+    released = lines.where("export_time IS NOT NULL").select("product_id", F.col("export_time").alias("at"), (-F.col("quantity")).cast(LONG).alias("gained"), F.lit(1).alias("moves"), none.alias("sold"))
+    paid = lines.where((F.col("invoice_status") == ACTIVE) & F.col("payment_date").isNotNull()).select(
+        "product_id", F.col("payment_date").alias("at"), none.alias("gained"), F.lit(0).alias("moves"), F.col("quantity").cast(LONG).alias("sold")
+    )
+    line = received.unionByName(released).unionByName(paid).groupBy("product_id", "at").agg(F.sum("gained").alias("gained"), F.max("moves").alias("moves"), F.sum("sold").alias("sold"))
+    summed = running_sum(line, "product_id", ["at"], ["gained", "moves"], ["so_far", "moved"])
+    total = line.groupBy("product_id").agg(F.sum("gained").alias("total"))
+    stored = book["products"].select(F.col("id").alias("product_id"), F.col("storage_quantity").cast(LONG).alias("stored"))
+    level = F.col("stored") - F.col("total") + F.col("so_far")
+    levels = summed.join(total, "product_id").join(stored, "product_id").where("moved > 0").select("product_id", "at", "moves", "sold", level.alias("level"))
+    filled = F.when((F.col("moves") == 1) & (F.col("level") > 0), 1).otherwise(0)
+    numbered = running_sum(levels.withColumn("filled", filled), "product_id", ["at"], "filled", "period")
+    empty = numbered.where("level <= 0").groupBy("product_id", "period").agg(F.min("at").alias("started_at"), F.min("level").alias("lowest_level"), F.sum("sold").alias("units_sold"))
+    ends = numbered.where("filled = 1").select("product_id", (F.col("period") - 1).alias("period"), F.col("at").alias("ended_at"))
+    return empty.join(ends, ["product_id", "period"], "left").select("product_id", "started_at", "ended_at", "lowest_level", "units_sold")
