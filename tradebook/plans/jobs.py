@@ -88,6 +88,10 @@ def out_of_stock_periods(spark: SparkSession, root: str) -> DataFrame:
     return planning.out_of_stock_periods(read_book(spark, root))
 
 
+def plan_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return planning.plan_receipts(read_book(spark, root), dt.date(2016, 2, 1), REPORT_AS_OF.date())
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return buying.customer_retention(read_book(spark, root), REPORT_AS_OF.date())
 

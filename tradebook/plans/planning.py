@@ -1,5 +1,5 @@
-"""Reports for planning: how fast stock turns over, when it ran out, and what a change of prices did to
-sales."""
+"""Reports for planning: how fast stock turns over, when it ran out, how much to buy in, and what a
+change of prices did to sales."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tradebook.sources.book import Book
 from tradebook.sources.schema import ACTIVE
 
 LONG = "bigint"
+FORECAST_MONTHS = 12
 
 
 def stock_turnover(book: Book, first_month: dt.date, last_month: dt.date) -> DataFrame:
@@ -172,3 +173,45 @@ def out_of_stock_periods(book: Book) -> DataFrame:
     empty = numbered.where("level <= 0").groupBy("product_id", "period").agg(F.min("at").alias("started_at"), F.min("level").alias("lowest_level"), F.sum("sold").alias("units_sold"))
     ends = numbered.where("filled = 1").select("product_id", (F.col("period") - 1).alias("period"), F.col("at").alias("ended_at"))
     return empty.join(ends, ["product_id", "period"], "left").select("product_id", "started_at", "ended_at", "lowest_level", "units_sold")
+
+
+def plan_receipts(book: Book, first_month: dt.date, next_month: dt.date) -> DataFrame:
+    """Per product and month from `first_month` to `next_month`: the units sold, the units expected to be
+    sold, and for the last month, which is still to come, how many to buy in: what is expected and what
+    buyers have paid for already, less the stock.
+
+    The expected units are the mean of the twelve months before. Sales of single products scatter much
+    more than they grow, so this errs by little more than half as much as the month before alone.
+    """
+    first, last = date_literal(first_month.replace(day=1)), date_literal(next_month.replace(day=1))
+    month = F.expr("INTERVAL 1 MONTH")
+    lines = line_products(book).select("invoice_id", "product_id", "quantity")
+    active = book["invoices"].where(F.col("invoice_status") == ACTIVE).withColumnRenamed("id", "invoice_id")
+    recent = active.where(
+        (F.col("issue_date") >= F.add_months(first, -FORECAST_MONTHS).cast("timestamp_ntz")) & (F.col("issue_date") < last.cast("timestamp_ntz"))
+    ).select("invoice_id", F.trunc("issue_date", "month").alias("issued"))
+    sold = lines.join(recent, "invoice_id").groupBy("product_id", "issued").agg(F.sum("quantity").alias("units"))
+    # Each month's sum counts for the month itself and for the forecasts of the twelve after it.
+    counted = (
+        sold.withColumn("month", F.explode(F.sequence("issued", F.add_months("issued", FORECAST_MONTHS), month)))
+        .groupBy("product_id", "month")
+        .agg(F.sum(F.when(F.col("issued") == F.col("month"), F.col("units"))).alias("sold"), F.sum(F.when(F.col("issued") < F.col("month"), F.col("units"))).alias("earlier"))
+    )
+    waiting = active.where("payment_date IS NOT NULL AND export_time IS NULL").select("invoice_id")
+    owed = lines.join(waiting, "invoice_id", "left_semi").groupBy("product_id").agg(F.sum("quantity").alias("owed"))
+    products = book["products"].select(F.col("id").alias("product_id"), "storage_quantity")
+    rows = (
+        products.withColumn("month", F.explode(F.sequence(first, last, month)))
+        .join(counted, ["product_id", "month"], "left")
+        .join(owed, "product_id", "left")
+        .withColumn("forecast", F.greatest(F.coalesce(F.col("earlier") / F.lit(float(FORECAST_MONTHS)), F.lit(0.0)), F.lit(0.0)))
+    )
+    coming = F.col("month") == last
+    needed = F.ceil("forecast") + F.coalesce("owed", F.lit(0)) - F.col("storage_quantity")
+    return rows.select(
+        "product_id",
+        "month",
+        F.when(~coming, F.coalesce("sold", F.lit(0))).cast(LONG).alias("sold"),
+        "forecast",
+        F.when(coming, F.greatest(needed, F.lit(0))).cast(LONG).alias("to_order"),
+    )
