@@ -1,16 +1,15 @@
-"""Exact repeats of long strings across a whole corpus, by sorting suffixes bucket by bucket.
-
-A suffix array of the corpus would say of each position whether its next 100 bytes also start
-earlier, but neither the array nor one task can hold it. Only a cover of the positions is ranked:
-each string of 100 bytes names the position of the smallest hash of the short strings inside it.
-Equal strings name the same place within them, so repeats always meet at a cover position, and only
-one position in some thirty is named.
-
-1. Neighbouring strings that name the same cover position form a segment. Segments are sorted by
-   cover value and content. One that equals an earlier one repeats as a whole: the long ties of
-   copied text are settled here, by rank, without comparing bytes.
-2. The segments left over that share a cover value with others are a bucket. Their suffixes are
-   sorted, one load of buckets at a time, to see which of their strings start earlier elsewhere.
+"""Exact repeats of long strings across a whole corpus, one bucket of them at a time.
+
+Every string of 100 bytes names a place inside it, that of the smallest hash among its strings of 32
+bytes. Equal strings name the same place, so repeats always meet in the bucket of that hash, although
+only one position in some thirty is ever named.
+
+1. Neighbouring strings that name the same place form a segment. One that equals an earlier segment
+   repeats as a whole: copied text is settled here, by hashes of whole segments.
+2. Segments that are left over and share a bucket with others are loaded with their bytes, and their
+   strings are sorted by hash, document and place, to see which start earlier elsewhere. A few buckets
+   make one load. A phrase in very many different surroundings would make a bucket of any size: such
+   buckets are cut again by a second, independent hash, which parts the surroundings.
 """
 
 from __future__ import annotations
@@ -29,8 +28,13 @@ from tradebook.session import new_output_dir
 REPEAT_BYTES = 100
 COVER_BYTES = 32
 LOAD_ROWS = 50_000
-"""Segments whose suffixes are sorted at once; a larger bucket makes a larger load."""
+"""Segments that are loaded at once; a bucket with more of them is cut again."""
+AGAIN = np.uint64(0x9E3779B97F4A7C15)
 
+CUT_TOGETHER = 1000
+"""Large buckets that are cut again by name; if there are more, all buckets are cut again."""
+
+_CONTEXT = "cover long, doc_id long, start int, content binary"
 _SEGMENT = "cover long, content long, doc_id long, start int, length int"
 
 
@@ -47,12 +51,14 @@ def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return joined(place, width - size) if size < width else place
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, repeat: int = REPEAT_BYTES, cover: int = COVER_BYTES) -> tuple[np.ndarray, ...]:
-    """(document, cover value, content hash, start, length in bytes) of each segment of a chunk."""
+def segments(data: np.ndarray, offsets: np.ndarray, repeat: int = REPEAT_BYTES, cover: int = COVER_BYTES, other: np.uint64 = np.uint64(0)) -> tuple[np.ndarray, ...]:
+    """(document, cover value, content hash, start, length in bytes) of each segment of a chunk. Any
+    value of `other` but 0 gives other hashes, and so other places."""
     if len(data) < repeat:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = string_hashes(data)
     short = hashes(np.arange(len(data) - cover + 1), cover)
+    short = mix(short ^ other) if other else short
     named = first_smallest(short, repeat - cover + 1)
     starts = np.ones(len(named), bool)
     starts[1:] = named[1:] != named[:-1]
@@ -134,10 +140,30 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments of large buckets in smaller parts, each in a bucket of its own and the old one's hash."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 4096):
+            part = batch.slice(at, 4096)
+            contents = part.column(3).to_pylist()
+            offsets = np.concatenate([[0], np.cumsum([len(c) for c in contents])]).astype(np.int64)
+            whole = b"".join(contents)
+            row, cover, _, start, length = segments(np.frombuffer(whole, np.uint8), offsets, other=AGAIN)
+            first = offsets[row] + start
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(mix(cover.view(np.uint64) + part.column(0).to_numpy()[row].view(np.uint64)).view(np.int64)),
+                    pa.array(part.column(1).to_numpy()[row]),
+                    pa.array(part.column(2).to_numpy()[row] + start, pa.int32()),
+                    pa.array([whole[a : a + n] for a, n in zip(first.tolist(), length.tolist())], pa.binary()),
+                ],
+                ["cover", "doc_id", "start", "content"],
+            )
+
+
 def repeated_parts(docs: np.ndarray, starts: np.ndarray, contents: list[bytes], repeat: int = REPEAT_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, length) of the runs of bytes in the given segments that lie in a string which
-    starts earlier in another of them: their suffixes are sorted by their next `repeat` bytes, then
-    by document and place."""
+    starts earlier in another of them: strings are sorted by their hash, then by document and place."""
     sizes = np.array([len(c) for c in contents])
     begin = np.concatenate([[0], np.cumsum(sizes)])[:-1]
     counts = sizes - repeat + 1
@@ -187,6 +213,12 @@ def _remove(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[by
     return np.frombuffer(content, np.uint8)[~gone].tobytes(), int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
 
 
+def _loaded(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The given segments with their bytes."""
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("cover", "start", "length")).alias("wanted"))
+    return texts.join(lists, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_contexts, _CONTEXT)
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of each text once every byte is removed that lies in a string of 100 bytes which
     also starts earlier: in a document of smaller id, or earlier in the same one.
@@ -206,8 +238,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     cut.repartition(partitions, dealt).sortWithinPartitions(*order).mapInArrow(_rank, _SEGMENT).drop("content").write.parquet(path)
     ranked = spark.read.schema("cover long, doc_id long, start int, length int").parquet(path)
 
-    unsettled = ranked.where("cover is not null").groupBy("doc_id").agg(F.collect_list(F.struct("cover", "start", "length")).alias("wanted"))
-    contexts = texts.join(unsettled, "doc_id").select("doc_id", "text", "wanted").mapInArrow(_contexts, "cover long, doc_id long, start int, content binary")
+    left = ranked.where("cover is not null")
+    # Few buckets are that large, so it is known before any text is loaded which ones must be cut again.
+    large = [r["cover"] for r in left.groupBy("cover").count().where(F.col("count") > LOAD_ROWS).select("cover").limit(CUT_TOGETHER + 1).collect()]
+    contexts = _loaded(texts, left.where(~F.col("cover").isin(large)) if 0 < len(large) <= CUT_TOGETHER else left)
+    if large:
+        again = left.where(F.col("cover").isin(large)) if len(large) <= CUT_TOGETHER else left
+        cut_again = _loaded(texts, again).mapInArrow(_cut_again, _CONTEXT)
+        contexts = contexts.unionByName(cut_again) if len(large) <= CUT_TOGETHER else cut_again
     parts = contexts.repartition(partitions, "cover").sortWithinPartitions("cover").mapInArrow(_sort_buckets, "doc_id long, start int, length int")
     runs = ranked.where("cover is null").select("doc_id", "start", "length").unionByName(parts)
     lists = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
