@@ -30,10 +30,10 @@ LISTED_SHINGLES = 100_000
 how large tiles are, never what is found."""
 PICKS = 4
 BITMAP_BITS = (128, 32_768)
-TILE_BITS = 1024
+TILE_BITS = 8192
 """Widest bitmap that goes to the tiles; pairs that it lets through are tried with the whole ones."""
 TILE_ROWS = 20_000
-"""Documents of a tile that are compared in one task; a larger tile is compared block by block."""
+"""Documents of a tile that are compared at once; a larger tile is compared block by block."""
 BROADCAST_IDS = 500_000
 
 _FACTORS = np.random.default_rng(13).integers(1, 2**63, PICKS, dtype=np.uint64) | np.uint64(1)
@@ -155,32 +155,43 @@ def _within_bound(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int])
     return joined.select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(bound, "a long, b long")
 
 
-def tile_pairs(tile: np.ndarray, group: np.ndarray, ids: np.ndarray, sizes: np.ndarray, bits: list[bytes], likeness: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of ids that may be alike among rows sorted by tile and group: two rows of one tile and of
-    different groups. All rows advance together, each to its next partner."""
+def tile_pairs(tile: np.ndarray, doc: np.ndarray, group: np.ndarray, sizes: np.ndarray, bits: list[bytes], likeness: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of documents that may be alike, among those that share a tile and are of different groups.
+
+    `tile` and `doc` name the tiles of the documents, which are numbered; the others have a value for
+    each document. All rows advance together, each to its next partner, and skip their own group."""
+    order = np.lexsort((group[doc], tile))
+    tile, doc = tile[order], doc[order]
     ends = np.searchsorted(tile, tile, "right")
-    change = np.flatnonzero(np.append((tile[1:] != tile[:-1]) | (group[1:] != group[:-1]), True)) + 1
+    change = np.flatnonzero(np.append((tile[1:] != tile[:-1]) | (group[doc[1:]] != group[doc[:-1]]), True)) + 1
     partner = change[np.searchsorted(change, np.arange(len(tile)), "right")]
     width = np.array([len(b) for b in bits])
-    maps = {w: folded([b if len(b) >= w else b.ljust(w, b"\0") for b in bits]) for w in np.unique(width)}
+    maps = {}
+    for w in np.unique(width):  # documents of at least that width, folded to it
+        wide = np.flatnonzero(width >= w)
+        place = np.full(len(bits), -1)
+        place[wide] = np.arange(len(wide))
+        maps[w] = place, folded([bits[k] for k in wide], int(w) * 8)
     row, found = np.arange(len(tile)), []
     while True:
         going = partner < ends[row]
         row, partner = row[going], partner[going]
         if not len(row):
             break
-        close = may_be_alike((sizes[row], sizes[partner]), np.abs(sizes[row] - sizes[partner]), likeness)
-        a, b = row[close], partner[close]
+        a, b = doc[row], doc[partner]
+        close = may_be_alike((sizes[a], sizes[b]), np.abs(sizes[a] - sizes[b]), likeness)
+        a, b = a[close], b[close]
         narrow = np.minimum(width[a], width[b])
         for w in np.unique(narrow):
-            now = narrow == w
-            x, y = a[now], b[now]
-            differing = _BIT_COUNT[maps[w][x] ^ maps[w][y]].sum(axis=1, dtype=np.int64)
-            fits = may_be_alike((sizes[x], sizes[y]), differing, likeness)
-            found.append((ids[x[fits]], ids[y[fits]]))
+            x, y = a[narrow == w], b[narrow == w]
+            place, rows = maps[w]
+            for at in range(0, len(x), 50_000):
+                one, other = x[at : at + 50_000], y[at : at + 50_000]
+                differing = _BIT_COUNT[rows[place[one]] ^ rows[place[other]]].sum(axis=1, dtype=np.int64)
+                fits = may_be_alike((sizes[one], sizes[other]), differing, likeness)
+                found.append((one[fits], other[fits]))
         partner = partner + 1
-    a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-    return np.minimum(a, b), np.maximum(a, b)
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
 def _tiled_pairs(tiles: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
@@ -191,7 +202,7 @@ def _tiled_pairs(tiles: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -
     placed = tiles.where("doc_id is not null and tile is not null").repartition(partitions, "tile")
     # Most n-grams are found in one document only, and meet nothing.
     shared = placed.groupBy("tile").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("tile")
-    met = placed.join(shared, "tile").join(sets.select("doc_id", "group", "n_shingles", "mark", band.alias("band")), "doc_id")
+    met = placed.join(shared, "tile").join(sets.select("doc_id", "group", band.alias("band")), "doc_id")
     banded = met.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     blocks = banded.groupBy("tile", "band").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), F.min("group").alias("low"), F.max("group").alias("high"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -199,31 +210,36 @@ def _tiled_pairs(tiles: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -
         banded.join(blocks.where("low != high"), ["tile", "band"])
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("tile", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "group", "doc_id", "n_shingles", "mark")
+        .select(F.xxhash64("tile", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "doc_id")
     )
+    # Tiles are dealt to bins, and a document's bitmap goes once to each bin that has one of its tiles.
+    packed = dealt.groupBy(F.pmod("tile", F.lit(partitions)).alias("bin"), "doc_id").agg(F.collect_set("tile").alias("tiles"))
+    binned = packed.join(sets.select("doc_id", "group", "n_shingles", "mark"), "doc_id").select("bin", "doc_id", "group", "n_shingles", "mark", "tiles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
-            tile, group, ids, sizes = (rows[k].to_numpy() for k in range(4))
-            found = tile_pairs(tile, group, ids, sizes, rows["mark"].to_pylist(), likeness)
-            a, b = np.unique(np.column_stack(found), axis=0).T
+            ids, group, sizes = (rows[k].to_numpy() for k in ("doc_id", "group", "n_shingles"))
+            tiles = rows["tiles"].combine_chunks()
+            doc = np.repeat(np.arange(len(ids)), tiles.value_lengths().to_numpy())
+            found = tile_pairs(tiles.flatten().to_numpy(), doc, group, sizes, rows["mark"].to_pylist(), likeness)
+            ends = np.sort(np.column_stack([ids[x] for x in found]), axis=1)
+            a, b = np.unique(ends, axis=0).T
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-        waiting: list[pa.RecordBatch] = []
+        waiting: list[pa.RecordBatch] = []  # of one bin, a small part of all tiles
         for batch in batches:
-            if batch.num_rows:
-                waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= TILE_ROWS:
-                load = pa.Table.from_batches(waiting)
-                tile = load["tile"].to_numpy()
-                cut = int(np.searchsorted(tile, tile[-1]))  # the last tile may go on
-                if cut:
-                    yield pairs(load.slice(0, cut))
-                    waiting = load.slice(cut).to_batches()
+            bins = batch.column(0).to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(bins)) + 1, [len(bins)]])
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                if last > first:
+                    if waiting and waiting[0].column(0)[0].as_py() != bins[first]:
+                        yield pairs(pa.Table.from_batches(waiting))
+                        waiting = []
+                    waiting.append(batch.slice(first, last - first))
         if waiting:
             yield pairs(pa.Table.from_batches(waiting))
 
-    return dealt.repartition(partitions, "tile").sortWithinPartitions("tile", "group").mapInArrow(compare, "a long, b long").distinct()
+    return binned.repartition(partitions, "bin").sortWithinPartitions("bin").mapInArrow(compare, "a long, b long").distinct()
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, size: int, likeness: tuple[int, int]) -> DataFrame:
