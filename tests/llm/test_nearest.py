@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tradebook.llm.nearest import nearest_neighbours
+from tradebook.llm.nearest import MeansTree, calibrated_visits, nearest_neighbours
 
 
 def test_repeated_rows_count_once(spark):
@@ -40,3 +40,12 @@ def test_recall_and_odd_vectors(spark):
     assert set(found) == set(range(0, 3000, 20))
     assert hits >= 0.9 * 20 * 150
     assert nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_clustered_vectors_need_few_leaves():
+    random = np.random.default_rng(9)
+    vectors = 4 * random.normal(size=(500, 16))[random.integers(0, 500, 10_000)] + random.normal(size=(10_000, 16)) / 4
+    tree = MeansTree.fit(vectors)
+    visits = calibrated_visits(tree, vectors, 20)
+    held = np.bincount(tree.assign(vectors), minlength=tree.leaves) / len(vectors)
+    assert np.mean([held[tree.visits(q, visits)].sum() for q in vectors[::100]]) < 0.1

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with a hierarchical k-means tree.
 
 The tree is fitted to a bounded sample, and every vector is put into the leaf it falls to. A query
-walks the tree best bin first: a priority queue holds the nodes seen but not entered, nearest centre
-on top. How many leaves it visits is widened until sampled queries reach the wanted recall against
+walks the tree best bin first: a priority queue holds the nodes seen but not entered, on top the one
+whose centre and spread promise the largest inner products. How many leaves it visits is widened until sampled queries reach the wanted recall against
 brute force. Vectors and queries then meet leaf by leaf, in blocks of bounded size.
 """
 
@@ -25,6 +25,8 @@ SAMPLE_ROWS = 20_000
 LEAF_SHARE = 1 / 64
 """Largest share of the sample in one leaf: a tree has about as many leaves for any table."""
 BRANCHES = 8
+PROMISE = 2
+"""How many spreads beyond its centre a node is expected to reach."""
 RECALL = 0.97
 BLOCK_VECTORS = 20_000
 BLOCK_QUERIES = 2_000
@@ -32,20 +34,23 @@ BLOCK_QUERIES = 2_000
 
 @dataclass
 class MeansTree:
-    """Nodes as rows of `centres`; `children` of each, and the leaf number of those without."""
+    """Nodes as rows of `centres`; the `spreads` of their vectors around these, along one dimension;
+    `children` of each, and the leaf number of those without."""
 
     centres: np.ndarray
+    spreads: np.ndarray
     children: list[list[int]] = field(default_factory=list)
     leaf: list[int] = field(default_factory=list)
 
     @classmethod
     def fit(cls, vectors: np.ndarray, leaf_share: float = LEAF_SHARE, branches: int = BRANCHES, seed: int = 8) -> MeansTree:
         random, leaf_rows = np.random.default_rng(seed), max(20, int(len(vectors) * leaf_share))
-        centres, children, leaf, leaves = [vectors.mean(axis=0)], [[]], [-1], 0
+        centres, spreads, children, leaf, leaves = [vectors.mean(axis=0)], [0.0], [[]], [-1], 0
         waiting = [(0, np.arange(len(vectors)))]
         while waiting:
             node, rows = waiting.pop()
             own = vectors[rows]
+            spreads[node] = np.sqrt(((own - centres[node]) ** 2).mean())
             different = np.unique(own, axis=0) if len(rows) > leaf_rows else own[:0]
             if len(different) < 2:
                 leaf[node], leaves = leaves, leaves + 1
@@ -62,9 +67,10 @@ class MeansTree:
                 children[node].append(len(centres))
                 waiting.append((len(centres), rows[near == k]))
                 centres.append(means[k])
+                spreads.append(0.0)
                 children.append([])
                 leaf.append(-1)
-        return cls(np.array(centres), children, leaf)
+        return cls(np.array(centres), np.array(spreads), children, leaf)
 
     @property
     def leaves(self) -> int:
@@ -85,7 +91,7 @@ class MeansTree:
     def visits(self, query: np.ndarray, leaves: int, others: np.ndarray | None = None, least: int = 0) -> list[int]:
         """The first leaves that a query enters, best bin first, and more until they hold `least`
         candidates, where `others` has the number of each leaf."""
-        worth = self.centres @ query
+        worth = self.centres @ query + PROMISE * np.linalg.norm(query) * self.spreads
         queue, found, held = [(-worth[0], 0)], [], 0
         while queue and (len(found) < leaves or held < least):
             node = heapq.heappop(queue)[1]
