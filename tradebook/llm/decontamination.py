@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradebook.llm.spans import word_count
+
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 300_000
 """Most benchmark windows that are broadcast: some 40 MB."""
@@ -21,7 +23,7 @@ FILTER_BITS = 1 << 26
 
 # Everything in ASCII but digits and small letters; other characters are parts of words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-_ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+_BETWEEN_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def plain_words(text: Column) -> Column:
@@ -100,7 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     (items with a window in the document), items_sha256 (of their ids, sorted as strings and joined
     by commas) and contaminated (n_hit > 0)."""
     hits = contaminated_words(docs, benchmark, window_words, id_column, text)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.regexp_count(F.col(text), F.lit(_ANY_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), word_count(F.col(text), _BETWEEN_ANY_CASE).alias("n_words"))
     n_hit = F.coalesce(_covered(F.col("spans")).cast("long"), F.lit(0).cast("long"))
     return rows.join(hits, "doc_id", "left").select(
         "doc_id",

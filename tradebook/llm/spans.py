@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Span = tuple[int, int, str]
@@ -49,3 +49,12 @@ def replaced(text: str, spans: Iterable[Span], mark) -> str:
 def bounded_sample(rows: DataFrame, column: str, most: int) -> DataFrame:
     """At most `most` rows, chosen by the hash of a column, so that a rerun takes the same ones."""
     return rows.orderBy(F.xxhash64(column), column).limit(most)
+
+
+def word_count(text: Column, between: str) -> Column:
+    """How many words a text has, where `between` matches a character between words; 0 for null.
+
+    A class of the few characters between words is looked up in a table. The class of all others, by
+    which words could be counted directly, is tried range by range and takes several times as long.
+    """
+    return F.coalesce(F.size(F.array_remove(F.split(text, f"{between}++"), "")), F.lit(0)).cast("long")
