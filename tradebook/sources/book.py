@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradebook.session import session_for
 from tradebook.sources.schema import BOOK_TABLES, SCHEMAS
 
 
@@ -70,7 +71,8 @@ class Book(Mapping[str, DataFrame]):
 
 
 def read_book(spark: SparkSession, root: str) -> Book:
-    return Book(spark, root)
+    """The book stored under `root`, in a session of its own that keeps tasks small."""
+    return Book(session_for(spark, table_path(root, "{" + ",".join(SCHEMAS) + "}")), root)
 
 
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
