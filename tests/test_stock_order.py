@@ -120,3 +120,10 @@ def test_identity_seed_and_step(spark):
     assert first == {1: 100, 2: 110, 3: 120}
     after = {r["k"]: r["id"] for r in assign_ids_above(rows, [F.col("k")], stored).collect()}
     assert after == {1: 8, 2: 9, 3: 10}
+
+
+def test_running_sum_with_the_sum_of_each_key(spark):
+    """A hot key that fills several ranges has one sum in all of them."""
+    rows = spark.range(300).select(F.when(F.col("id") < 280, 1).otherwise(2).alias("key"), "id", F.lit(2).alias("value"))
+    found = running_sum(rows, "key", ["id"], "value", "so_far", partitions=5, total="whole").groupBy("key").agg(F.min("whole"), F.max("whole"), F.max("so_far"))
+    assert {tuple(r) for r in found.collect()} == {(1, 560, 560, 560), (2, 40, 40, 40)}

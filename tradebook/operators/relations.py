@@ -58,11 +58,13 @@ def invoices_with_totals(book: Book, invoices: DataFrame | None = None) -> DataF
 def line_products(book: Book) -> DataFrame:
     """Lines whose entry and the entry's product both exist, with the product id.
 
-    Products are matched by distinct id, so a repeated product row never repeats a line.
+    Products are matched by distinct id, so a repeated product row never repeats a line. Entries meet
+    products first: they are few next to lines, which are then shuffled once.
     """
     products = book["products"].select(F.col("id").alias("product_id")).distinct()
     lines = book["deals"].select(
         F.col("id").alias("deal_id"), "invoice_id", F.col("product_in_price_id").alias("entry_id"), "quantity"
     )
-    return lines.join(entries(book).select("entry_id", "product_id"), "entry_id").join(products, "product_id")
+    known = entries(book).select("entry_id", "product_id").join(products, "product_id")
+    return lines.join(known, "entry_id").select("product_id", "entry_id", "deal_id", "invoice_id", "quantity")
 

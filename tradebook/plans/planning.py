@@ -157,22 +157,33 @@ def out_of_stock_periods(book: Book) -> DataFrame:
     received = book["goods_receipts"].where("received_at IS NOT NULL").join(holders, "vendor_code").select(
         "product_id", F.col("received_at").alias("at"), F.col("quantity").cast(LONG).alias("gained"), F.lit(1).alias("moves"), none.alias("sold")
     )
-    lines = line_products(book).join(book["invoices"].select(F.col("id").alias("invoice_id"), "export_time", "payment_date", "invoice_status"), "invoice_id")
-    released = lines.where("export_time IS NOT NULL").select("product_id", F.col("export_time").alias("at"), (-F.col("quantity")).cast(LONG).alias("gained"), F.lit(1).alias("moves"), none.alias("sold"))
-    paid = lines.where((F.col("invoice_status") == ACTIVE) & F.col("payment_date").isNotNull()).select(
-        "product_id", F.col("payment_date").alias("at"), none.alias("gained"), F.lit(0).alias("moves"), F.col("quantity").cast(LONG).alias("sold")
-    )
-    line = received.unionByName(released).unionByName(paid).groupBy("product_id", "at").agg(F.sum("gained").alias("gained"), F.max("moves").alias("moves"), F.sum("sold").alias("sold"))
-    summed = running_sum(line, "product_id", ["at"], ["gained", "moves"], ["so_far", "moved"])
-    total = line.groupBy("product_id").agg(F.sum("gained").alias("total"))
+    invoices = book["invoices"].select(F.col("id").alias("invoice_id"), "export_time", F.when(F.col("invoice_status") == ACTIVE, F.col("payment_date")).alias("paid_at"))
+    released = F.struct(F.col("export_time").alias("at"), (-F.col("quantity")).cast(LONG).alias("gained"), F.lit(1).alias("moves"), none.alias("sold"))
+    paid = F.struct(F.col("paid_at").alias("at"), none.alias("gained"), F.lit(0).alias("moves"), F.col("quantity").cast(LONG).alias("sold"))
+    # Each line meets its invoice once, for its release and its payment.
+    sold = line_products(book).select("invoice_id", "product_id", "quantity").join(invoices.where("export_time IS NOT NULL OR paid_at IS NOT NULL"), "invoice_id")
+    sold = sold.select("product_id", F.inline(F.array(released, paid))).where("at IS NOT NULL")
+    line = received.unionByName(sold).groupBy("product_id", "at").agg(F.sum("gained").alias("gained"), F.max("moves").alias("moves"), F.sum("sold").alias("sold"))
+    summed = running_sum(line, "product_id", ["at"], ["gained", "moves"], ["so_far", "moved"], total="total")
     stored = book["products"].select(F.col("id").alias("product_id"), F.col("storage_quantity").cast(LONG).alias("stored"))
     level = F.col("stored") - F.col("total") + F.col("so_far")
-    levels = summed.join(total, "product_id").join(stored, "product_id").where("moved > 0").select("product_id", "at", "moves", "sold", level.alias("level"))
+    levels = summed.join(stored, "product_id").where("moved > 0").select("product_id", "at", "moves", "sold", level.alias("level"))
     filled = F.when((F.col("moves") == 1) & (F.col("level") > 0), 1).otherwise(0)
     numbered = running_sum(levels.withColumn("filled", filled), "product_id", ["at"], "filled", "period")
-    empty = numbered.where("level <= 0").groupBy("product_id", "period").agg(F.min("at").alias("started_at"), F.min("level").alias("lowest_level"), F.sum("sold").alias("units_sold"))
-    ends = numbered.where("filled = 1").select("product_id", (F.col("period") - 1).alias("period"), F.col("at").alias("ended_at"))
-    return empty.join(ends, ["product_id", "period"], "left").select("product_id", "started_at", "ended_at", "lowest_level", "units_sold")
+    # The movement that fills the stock again ends the period before its own.
+    empty = F.col("level") <= 0
+    return (
+        numbered.where(empty | (F.col("filled") == 1))
+        .groupBy("product_id", (F.col("period") - F.col("filled")).alias("period"))
+        .agg(
+            F.min(F.when(empty, F.col("at"))).alias("started_at"),
+            F.max(F.when(F.col("filled") == 1, F.col("at"))).alias("ended_at"),
+            F.min(F.when(empty, F.col("level"))).alias("lowest_level"),
+            F.sum(F.when(empty, F.col("sold"))).alias("units_sold"),
+        )
+        .where("started_at IS NOT NULL")
+        .drop("period")
+    )
 
 
 def plan_receipts(book: Book, first_month: dt.date, next_month: dt.date) -> DataFrame:
