@@ -69,3 +69,16 @@ def test_bitmaps_never_overstate_the_difference():
         b = np.concatenate([a[: size * 2 // 3], draw.integers(0, 2**63, size // 5, dtype=np.uint64)])
         x, y = ngram_join.folded([ngram_join.bitmap(a), ngram_join.bitmap(b)])
         assert np.unpackbits(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
+def test_bitmaps_tell_sets_below_the_limit():
+    """Of pairs of short documents that share at most 76 % of their members, hardly any pair is left to compare exactly."""
+    draw = np.random.default_rng(4)
+    for size in (40, 146, 250):
+        common, left = int(size * 2 * 0.76 / 1.76), 0
+        for _ in range(200):
+            a = draw.integers(0, 2**63, size, dtype=np.uint64)
+            b = np.concatenate([a[:common], draw.integers(0, 2**63, size - common, dtype=np.uint64)])
+            x, y = ngram_join.folded([ngram_join.bitmap(a), ngram_join.bitmap(b)], ngram_join.TILE_BITS)
+            left += ngram_join.may_be_alike((np.array(size), np.array(size)), np.unpackbits(x ^ y).sum(dtype=np.int64), (80, 100))
+        assert left < 20
